@@ -44,3 +44,31 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def use_utc(spark: SparkSession) -> None:
     """Render and parse timestamps in UTC, as every job here assumes."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+_SHIPPED_KEY = "rill.python.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Python data sources and pandas functions run in executor processes, which may not
+    have the package installed. The package is zipped once per session into the shared
+    folder and added with ``addPyFile``, which distributes it to the executors.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_dir(spark)}/python/{uuid.uuid4().hex}/rill.zip".replace("file:", "")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_KEY, "true")

@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
+from rill.session import ship_package
+
 CLICK_SCHEMA = "seq bigint, user_name string, url string, ts_ms bigint, reader int"
 _NOTHING = -(1 << 63)
 _MAX_PARTITIONS = 512
@@ -138,6 +140,7 @@ class ClickLogSource(DataSource):
 
 def register(spark: SparkSession) -> None:
     """Make ``format("clicklog")`` available in this session."""
+    ship_package(spark)
     spark.dataSource.register(ClickLogSource)
 
 
