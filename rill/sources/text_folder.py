@@ -2,8 +2,9 @@
 
 Each file is read whole (``wholetext``) and split on LF only, so line numbers are
 exact and a CR before the LF stays in the line. Splitting is the inverse of joining a
-file's lines with LF: a file that ends without LF gives no extra empty line. Files
-are found recursively; ``path`` is relative to the folder.
+file's lines with LF: a file that ends without LF gives no extra empty line, one that
+ends with LF has an empty last line, and an empty file has no lines. Files are found
+recursively; ``path`` is relative to the folder.
 
 The file's modification time stands for its landing time and orders files in both
 the batch and the streaming reader (the stream picks up new files oldest first).
