@@ -77,10 +77,17 @@ def _read_range(part: SeqRange):
     import pyarrow.compute as pc
     import pyarrow.dataset as ds
 
+    import pyarrow as pa
+
+    target = pa.schema([
+        ("seq", pa.int64()), ("user_name", pa.string()), ("url", pa.string()), ("ts_ms", pa.int64()),
+        ("reader", pa.int32()),
+    ])
     data = ds.dataset(part.path, format="parquet")
     cond = (pc.field("seq") >= part.lo) & (pc.field("seq") <= part.hi)
-    scanner = data.scanner(columns=["seq", "user_name", "url", "ts_ms", "reader"], filter=cond)
-    yield from scanner.to_batches()
+    scanner = data.scanner(columns=target.names, filter=cond)
+    for batch in scanner.to_batches():
+        yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(batch.columns, target)], schema=target)
 
 
 class _StreamReader(DataSourceStreamReader):

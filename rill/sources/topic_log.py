@@ -89,10 +89,13 @@ class _Reader(DataSourceStreamReader):
             & (pc.field("offset") < part.end)
         )
         cols = ["msg_key", "value", "topic", "partition", "offset", "msg_ts"]
+        target = pa.schema([
+            ("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
+            ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")),
+        ])
         for batch in ds.dataset(part.path, format="parquet").scanner(columns=cols, filter=cond).to_batches():
-            yield pa.RecordBatch.from_arrays(
-                batch.columns, names=["key", "value", "topic", "partition", "offset", "timestamp"]
-            )
+            arrays = [col.cast(field.type) for col, field in zip(batch.columns, target)]
+            yield pa.RecordBatch.from_arrays(arrays, schema=target)
 
     def commit(self, end: dict) -> None:
         return None

@@ -245,16 +245,20 @@ class PageViewTotals:
 
 
 class WatermarkedUserCounts:
-    """Clicks per user and event-time minute under an engine watermark.
-
-    Event time is declared with ``delay_ms`` of allowed disorder; the engine drops
-    clicks behind the watermark before they reach the counts. Changed counts are
+    """Clicks per user and event-time window under an engine watermark.
+
+    Event time is declared with ``delay_ms`` of allowed disorder. The engine judges a
+    click by its window: once the window's end is behind the watermark, its state is
+    evicted and later clicks for it are dropped before they reach the counts, so the
+    window length (default one second) is the granularity of "behind the watermark".
+    The engine's watermark trails the data by a micro-batch or two (more after a
+    restart); the exact per-row audit is :class:`LatenessAudit`. Changed counts are
     upserted each batch; :meth:`result` sums them per user.
     """
 
     schema = "user_name string, window_start timestamp, clicks bigint"
 
-    def __init__(self, spark: SparkSession, root: str, delay_ms: int = 5000, window: str = "1 minute"):
+    def __init__(self, spark: SparkSession, root: str, delay_ms: int = 5000, window: str = "1 second"):
         self.root, self.delay_ms, self.window = root.rstrip("/"), delay_ms, window
         self.table = VersionedTable(spark, f"{self.root}/table", ["user_name", "window_start"], self.schema)
 

@@ -40,3 +40,10 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def small(spark, tmp_path_factory):
+    from tests.data import write_small_clicks
+
+    return write_small_clicks(spark, str(tmp_path_factory.mktemp("small")))
