@@ -144,9 +144,11 @@ def keyed_running(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
-    local = tagged.select(
-        "*", *[_agg(a.how, F.col(f"__v{i}")).over(w).alias(f"__l{i}") for i, a in enumerate(aggs)]
-    )
+
+    def windowed(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            "*", *[_agg(a.how, F.col(f"__v{i}")).over(w).alias(f"__l{i}") for i, a in enumerate(aggs)]
+        )
 
     # Carry per block of a hot key: fold of its earlier blocks (bounded table).
     totals = (
@@ -177,28 +179,32 @@ def keyed_running(
             "__blk",
             *[combine(a.how, F.col(f"__e{i}"), F.col(f"__c{i}")).alias(f"__c{i}") for i, a in enumerate(aggs)],
         )
-    block_carry = block_carry.select(*[F.col(k).alias(f"__bk{i}") for i, k in enumerate(keys)], F.col("__blk").alias("__bblk"), *[f"__c{i}" for i in range(len(aggs))])
-
-    on_block = _null_safe_on(local, block_carry, [(k, f"__bk{i}") for i, k in enumerate(keys)]) & (
-        local["__blk"] == block_carry["__bblk"]
+    block_carry = block_carry.select(
+        *[F.col(k).alias(f"__bk{i}") for i, k in enumerate(keys)],
+        F.col("__blk").alias("__bblk"),
+        *[f"__c{i}" for i in range(len(aggs))],
     )
-    out_cols = [c for c in df.columns]
-    finals = [combine(a.how, F.col(f"__c{i}"), F.col(f"__l{i}")).alias(a.name) for i, a in enumerate(aggs)]
 
-    hot_rows = local.where(F.col("__nb").isNotNull())
-    hot_out = hot_rows.join(F.broadcast(block_carry), on_block, "left").select(*out_cols, *finals)
-    cold_rows = local.where(F.col("__nb").isNull())
-    if carry is None:
-        cold_out = cold_rows.select(
-            *out_cols, *[F.col(f"__l{i}").alias(a.name) for i, a in enumerate(aggs)]
+    def with_block_carry(rows: DataFrame) -> DataFrame:
+        on_block = _null_safe_on(rows, block_carry, [(k, f"__bk{i}") for i, k in enumerate(keys)]) & (
+            rows["__blk"] == block_carry["__bblk"]
         )
-    else:
-        cold_out = cold_rows.join(
-            ext, _null_safe_on(cold_rows, ext, [(k, f"__ek{i}") for i, k in enumerate(keys)]), "left"
-        ).select(
-            *out_cols,
-            *[combine(a.how, F.col(f"__e{i}"), F.col(f"__l{i}")).alias(a.name) for i, a in enumerate(aggs)],
+        return rows.join(F.broadcast(block_carry), on_block, "left").select(
+            *df.columns, *[combine(a.how, F.col(f"__c{i}"), F.col(f"__l{i}")).alias(a.name) for i, a in enumerate(aggs)]
         )
+
+    if carry is None:
+        # One window over every row; cold keys find no block carry.
+        return with_block_carry(windowed(tagged))
+
+    # With earlier totals, cold keys take theirs from a join by key; each row is
+    # windowed once, in exactly one of the two branches.
+    hot_out = with_block_carry(windowed(tagged.where(F.col("__nb").isNotNull())))
+    cold = windowed(tagged.where(F.col("__nb").isNull()))
+    cold_out = cold.join(ext, _null_safe_on(cold, ext, [(k, f"__ek{i}") for i, k in enumerate(keys)]), "left").select(
+        *df.columns,
+        *[combine(a.how, F.col(f"__e{i}"), F.col(f"__l{i}")).alias(a.name) for i, a in enumerate(aggs)],
+    )
     return cold_out.unionByName(hot_out)
 
 
