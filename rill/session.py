@@ -46,7 +46,7 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-_SHIPPED_KEY = "rill.python.shipped"
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -56,7 +56,8 @@ def ship_package(spark: SparkSession) -> None:
     have the package installed. The package is zipped once per session into the shared
     folder and added with ``addPyFile``, which distributes it to the executors.
     """
-    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
         return
     import os
     import zipfile
@@ -71,4 +72,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(target)
-    spark.conf.set(_SHIPPED_KEY, "true")
+    _SHIPPED.add(app)
