@@ -231,9 +231,8 @@ def global_running(
         block_col.cast("long").alias("__bb"),
         *[a.value.alias(f"__v{i}") for i, a in enumerate(aggs)],
     )
-    bounds = vals.agg(F.min("__bb").alias("lo"), F.max("__bb").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    bounds = vals.agg(F.struct(F.min("__bb").alias("lo"), F.max("__bb").alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     blk = F.floor(((F.col("__bb") - lo) * F.lit(max_blocks)) / (hi - lo + 1)).cast("long")
     tagged = vals.withColumn("__blk", blk)
 

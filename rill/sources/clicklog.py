@@ -2,7 +2,8 @@
 
 The offset is the last ``seq`` served. Each micro-batch serves the range
 ``(last served, newest available]``, cut into seq ranges that executors read in
-parallel (one input partition each, filtered by Parquet row-group statistics). The
+parallel (one input partition each, opening only the files whose seq range overlaps
+and filtering row groups by their statistics). The
 offset is committed with the query's checkpoint, so a restarted query resumes right
 after the last committed batch, and a replayed batch reads exactly the same range.
 
@@ -39,51 +40,68 @@ def _files(path: str) -> list[str]:
     return list(ds.dataset(path, format="parquet").files)
 
 
-def seq_bounds(path: str) -> tuple[int | None, int | None]:
-    """Smallest and largest ``seq`` in the log, from Parquet footers only."""
+def file_bounds(path: str) -> list[tuple[str, int, int]]:
+    """``(file, smallest seq, largest seq)`` of every Parquet file, from footers only."""
     import pyarrow.parquet as pq
 
-    lo = hi = None
+    out = []
     for f in _files(path):
         meta = pq.ParquetFile(f).metadata
         col = meta.schema.names.index("seq")
+        lo = hi = None
         for g in range(meta.num_row_groups):
             stats = meta.row_group(g).column(col).statistics
             if stats is None or not stats.has_min_max:
                 raise ValueError(f"{f}: seq has no statistics")
             lo = stats.min if lo is None else min(lo, stats.min)
             hi = stats.max if hi is None else max(hi, stats.max)
-    return lo, hi
+        if lo is not None:
+            out.append((f, lo, hi))
+    return out
+
+
+def seq_bounds(path: str) -> tuple[int | None, int | None]:
+    """Smallest and largest ``seq`` in the log, from Parquet footers only."""
+    bounds = file_bounds(path)
+    if not bounds:
+        return None, None
+    return min(b[1] for b in bounds), max(b[2] for b in bounds)
 
 
 class SeqRange(InputPartition):
-    def __init__(self, path: str, lo: int, hi: int):
-        self.path, self.lo, self.hi = path, lo, hi
+    def __init__(self, files: list[str], lo: int, hi: int):
+        self.files, self.lo, self.hi = files, lo, hi
 
 
 def _ranges(path: str, start: int, end: int, width: int) -> list[SeqRange]:
-    lo, _ = seq_bounds(path)
-    if lo is None:
+    """Seq ranges covering ``(start, end]``, each with only the files that overlap it."""
+    bounds = file_bounds(path)
+    if not bounds:
         return []
-    first = max(start + 1, lo)
+    first = max(start + 1, min(b[1] for b in bounds))
     if first > end:
         return []
     span = end - first + 1
     width = max(width, -(-span // _MAX_PARTITIONS))
-    return [SeqRange(path, a, min(a + width - 1, end)) for a in range(first, end + 1, width)]
+    out = []
+    for a in range(first, end + 1, width):
+        b = min(a + width - 1, end)
+        files = [f for f, lo, hi in bounds if lo <= b and hi >= a]
+        if files:
+            out.append(SeqRange(files, a, b))
+    return out
 
 
 def _read_range(part: SeqRange):
+    import pyarrow as pa
     import pyarrow.compute as pc
     import pyarrow.dataset as ds
 
-    import pyarrow as pa
-
     target = pa.schema([
         ("seq", pa.int64()), ("user_name", pa.string()), ("url", pa.string()), ("ts_ms", pa.int64()),
         ("reader", pa.int32()),
     ])
-    data = ds.dataset(part.path, format="parquet")
+    data = ds.dataset(part.files, format="parquet")
     cond = (pc.field("seq") >= part.lo) & (pc.field("seq") <= part.hi)
     scanner = data.scanner(columns=target.names, filter=cond)
     for batch in scanner.to_batches():
