@@ -87,6 +87,7 @@ def test_running_top_word_ties(spark):
     assert [(r["top_word"], r["top_n"]) for r in out.collect()] == [("b", 1), ("a", 1), ("a", 2), ("b", 2), ("b", 2)]
 
 
-@pytest.mark.parametrize("name", ["tokenize", "running_top_word"])
+@pytest.mark.parametrize("name", ["tokenize", "running_top_word", "running_word_count"])
 def test_text_jobs_match_reference_sql(spark, odd, name):
-    assert_same(getattr(text, name)(spark, odd), odd, reference_sql(name))
+    job = text.running_word_count_lines if name == "running_word_count" else getattr(text, name)
+    assert_same(job(spark, odd), odd, reference_sql(name))
