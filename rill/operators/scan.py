@@ -13,8 +13,8 @@ fold the few block totals into per-block carries, and combine carry and local va
 
 * :func:`keyed_running` splits only hot keys. The hot-key table is the top
   ``max_hot_keys`` keys by row count, so its size is bounded by construction and it is
-  broadcast. Keys below that keep one block; each holds at most ``1/max_hot_keys`` of
-  the rows.
+  broadcast. Every other key keeps one block and holds at most
+  ``max(rows_per_block, rows / max_hot_keys)`` rows.
 * :func:`global_running` splits the order range into at most ``max_blocks`` equal
   ranges, so the carry table is bounded and broadcast.
 

@@ -131,7 +131,7 @@ class RunningTopUser(RunningPageViews):
     def __init__(self, spark: SparkSession, root: str, key: str = "user_name", order: str = "seq",
                  policy: SplitPolicy = SplitPolicy()):
         super().__init__(spark, root, key, order, policy)
-        self.leader = CarryTable(spark, f"{self.root}/leader", f"lead struct<n:bigint,o:bigint,k:string>")
+        self.leader = CarryTable(spark, f"{self.root}/leader", "lead struct<n:bigint,o:bigint,k:string>")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         k, o = self.key, self.order
