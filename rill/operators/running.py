@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rill.operators.scan import Running, SplitPolicy, count_so_far, global_running, keyed_running
+from rill.operators.scan import Running, SplitPolicy, column_bounds, count_so_far, global_running, keyed_running
 
 
 def _first_value(order: str, field: str) -> Column:
@@ -182,7 +182,7 @@ def running_top_user(
     Returns ``(seq, user_name, page_views)``.
     """
     views = running_page_views(clicks, key, order, policy=policy)
-    return leader_so_far(views, key, order, max_blocks=max_blocks)
+    return leader_so_far(views, key, order, max_blocks=max_blocks, bounds=column_bounds(clicks, order))
 
 
 def leader_so_far(
@@ -192,8 +192,12 @@ def leader_so_far(
     count: str = "page_views",
     carry: Column | None = None,
     max_blocks: int = 4096,
+    bounds: tuple[Column, Column] | None = None,
 ) -> DataFrame:
-    """Global running leader over rows carrying a per-key running ``count``."""
+    """Global running leader over rows carrying a per-key running ``count``.
+
+    ``bounds`` bound ``order`` (see :func:`rill.operators.scan.global_running`).
+    """
     best = F.struct(F.col(count).alias("n"), F.col(order).alias("o"), F.col(key).alias("k"))
     out = global_running(
         views,
@@ -201,6 +205,7 @@ def leader_so_far(
         [Running("__lead", best, "max")],
         carry={"__lead": carry} if carry is not None else None,
         max_blocks=max_blocks,
+        bounds=bounds,
     )
     return out.select(order, F.col("__lead.k").alias(key), F.col("__lead.n").alias(count))
 

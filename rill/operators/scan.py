@@ -150,11 +150,17 @@ def keyed_running(
             "*", *[_agg(a.how, F.col(f"__v{i}")).over(w).alias(f"__l{i}") for i, a in enumerate(aggs)]
         )
 
-    # Carry per block of a hot key: fold of its earlier blocks (bounded table).
-    totals = (
-        tagged.where(F.col("__nb").isNotNull())
-        .groupBy(*keys, "__blk")
-        .agg(*[_agg(a.how, F.col(f"__v{i}")).alias(f"__t{i}") for i, a in enumerate(aggs)])
+    if carry is None:
+        local = windowed(tagged)
+        hot_local = local.where(F.col("__nb").isNotNull())
+    else:
+        hot_local = windowed(tagged.where(F.col("__nb").isNotNull()))
+
+    # Carry per block of a hot key: fold of its earlier blocks (a bounded table). The
+    # totals come from the windowed rows, which are already partitioned by (key,
+    # block), so they share the window's shuffle instead of reading the input again.
+    totals = hot_local.groupBy(*keys, "__blk").agg(
+        *[_agg(a.how, F.col(f"__v{i}")).alias(f"__t{i}") for i, a in enumerate(aggs)]
     )
     earlier = Window.partitionBy(*keys).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
     block_carry = totals.select(
@@ -195,11 +201,11 @@ def keyed_running(
 
     if carry is None:
         # One window over every row; cold keys find no block carry.
-        return with_block_carry(windowed(tagged))
+        return with_block_carry(local)
 
     # With earlier totals, cold keys take theirs from a join by key; each row is
     # windowed once, in exactly one of the two branches.
-    hot_out = with_block_carry(windowed(tagged.where(F.col("__nb").isNotNull())))
+    hot_out = with_block_carry(hot_local)
     cold = windowed(tagged.where(F.col("__nb").isNull()))
     cold_out = cold.join(ext, _null_safe_on(cold, ext, [(k, f"__ek{i}") for i, k in enumerate(keys)]), "left").select(
         *df.columns,
@@ -208,6 +214,13 @@ def keyed_running(
     return cold_out.unionByName(hot_out)
 
 
+def column_bounds(df: DataFrame, column: str) -> tuple[Column, Column]:
+    """Smallest and largest value of ``column`` as scalar subqueries (one scan of that
+    column only)."""
+    both = df.agg(F.struct(F.min(column).alias("lo"), F.max(column).alias("hi"))).scalar()
+    return both.getField("lo"), both.getField("hi")
+
+
 def global_running(
     df: DataFrame,
     order: list[str],
@@ -216,6 +229,7 @@ def global_running(
     inclusive: bool = True,
     carry: dict[str, Column] | None = None,
     max_blocks: int = 4096,
+    bounds: tuple[Column, Column] | None = None,
 ) -> DataFrame:
     """Add one column per aggregate: its fold over all rows up to this one in ``order``.
 
@@ -224,6 +238,9 @@ def global_running(
     window of its own; the block totals (at most ``max_blocks`` rows) are folded in one
     small window and broadcast back. ``carry`` maps aggregate names to scalar columns
     (for example scalar subqueries over a state table) that every row starts from.
+    ``bounds`` are scalar columns bounding ``block_by`` (for example scalar subqueries
+    over the base table's column), so that blocking does not evaluate ``df`` once more;
+    by default they are computed from ``df``.
     """
     block_col = block_by if block_by is not None else F.col(order[0])
     vals = df.select(
@@ -231,8 +248,11 @@ def global_running(
         block_col.cast("long").alias("__bb"),
         *[a.value.alias(f"__v{i}") for i, a in enumerate(aggs)],
     )
-    bounds = vals.agg(F.struct(F.min("__bb").alias("lo"), F.max("__bb").alias("hi"))).scalar()
-    lo, hi = bounds.getField("lo"), bounds.getField("hi")
+    if bounds is None:
+        both = vals.agg(F.struct(F.min("__bb").alias("lo"), F.max("__bb").alias("hi"))).scalar()
+        lo, hi = both.getField("lo"), both.getField("hi")
+    else:
+        lo, hi = bounds
     blk = F.floor(((F.col("__bb") - lo) * F.lit(max_blocks)) / (hi - lo + 1)).cast("long")
     tagged = vals.withColumn("__blk", blk)
 
@@ -241,7 +261,9 @@ def global_running(
     local = tagged.select(
         "*", *[_agg(a.how, F.col(f"__v{i}")).over(w).alias(f"__l{i}") for i, a in enumerate(aggs)]
     )
-    totals = tagged.groupBy("__blk").agg(
+    # Block totals from the windowed rows: already partitioned by block, so they share
+    # the window's shuffle.
+    totals = local.groupBy("__blk").agg(
         *[_agg(a.how, F.col(f"__v{i}")).alias(f"__t{i}") for i, a in enumerate(aggs)]
     )
     earlier = Window.orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
