@@ -2,7 +2,7 @@
 
 Prefer the built-in column operators elsewhere in this package; these exist for
 logic that cannot be written as a ``Column``. All of them move data to Python in
-Arrow batches (``pandas_udf``, ``mapInPandas``), never one row per call across the
+Arrow batches (``pandas_udf``, ``mapInArrow``), never one row per call across the
 JVM boundary.
 
 :func:`running_reduce` is a left fold per key in arrival order: the key's first row is
@@ -37,28 +37,28 @@ def filter_rows(df: DataFrame, predicate: Callable[..., pd.Series], columns: lis
     return df.where(F.coalesce(udf(*[F.col(c) for c in columns]), F.lit(False)))
 
 
-def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:
-    """Rows produced by ``fn(row_as_dict)``, any number per input row, in ``schema``."""
-    ship_package(df.sparkSession)
-    names = [part.strip().split()[0] for part in schema.split(",")]
+def _arrow_schema(df: DataFrame, schema: str):
+    from pyspark.sql.pandas.types import to_arrow_schema
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = [tuple(r) for rec in pdf.to_dict("records") for r in fn(_clean(rec))]
-            yield pd.DataFrame(out, columns=names)
+    struct = df.sparkSession.createDataFrame([], schema).schema
+    return to_arrow_schema(struct)
 
-    return df.mapInPandas(run, schema)
 
+def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:
+    """Rows produced by ``fn(row_as_dict)``, any number per input row, in ``schema``."""
+    ship_package(df.sparkSession)
+    target = _arrow_schema(df, schema)
 
-def _clean(rec: dict) -> dict:
-    return {k: (None if _is_missing(v) else v) for k, v in rec.items()}
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
 
+        for batch in batches:
+            out = [r for rec in batch.to_pylist() for r in fn(rec)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in out], f.type) for i, f in enumerate(target)], schema=target
+            )
 
-def _is_missing(v) -> bool:
-    try:
-        return bool(pd.isna(v))
-    except (TypeError, ValueError):
-        return False
+    return df.mapInArrow(run, schema)
 
 
 def running_reduce(
@@ -74,27 +74,33 @@ def running_reduce(
     The first row of a key (as a dict of ``schema``'s fields) is its seed; every
     accumulator is emitted, one output row per input row, in ``schema``. Rows are
     hash-partitioned by key and sorted by (key, order) within partitions, then folded
-    in Arrow batches.
+    over Arrow batches with only the current accumulator in memory.
     """
     ship_package(df.sparkSession)
-    names = [part.strip().split()[0] for part in schema.split(",")]
+    target = _arrow_schema(df, schema)
+    names = target.names
     shuffled = df.repartition(partitions, key) if partitions else df.repartition(key)
     ordered = shuffled.sortWithinPartitions(F.col(key).asc_nulls_first(), F.col(order).asc())
-    missing = object()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, acc = missing, None
-        for pdf in batches:
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        started, current, acc = False, None, None
+        for batch in batches:
             out = []
-            for rec in pdf.to_dict("records"):
-                rec = _clean(rec)
+            for rec in batch.to_pylist():
                 k = rec[key]
-                acc = {n: rec.get(n) for n in names} if current is missing or k != current else fn(acc, rec)
-                current = k
-                out.append(tuple(acc.get(n) for n in names))
-            yield pd.DataFrame(out, columns=names)
-
-    return ordered.mapInPandas(run, schema)
+                if not started or k != current:
+                    acc = {n: rec.get(n) for n in names}
+                else:
+                    acc = fn(acc, rec)
+                started, current = True, k
+                out.append(acc)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([a.get(n) for a in out], f.type) for n, f in zip(names, target)], schema=target
+            )
+
+    return ordered.mapInArrow(run, schema)
 
 
 def computed_key(df: DataFrame, expr: Column, name: str = "key") -> DataFrame:
