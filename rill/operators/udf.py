@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rill.session import ship_package
+from rill.session import ship_package, spread
 
 
 def map_column(df: DataFrame, fn: Callable[..., pd.Series], columns: list[str], return_type: str, name: str) -> DataFrame:
@@ -48,6 +48,7 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: str)
     """Rows produced by ``fn(row_as_dict)``, any number per input row, in ``schema``."""
     ship_package(df.sparkSession)
     target = _arrow_schema(df, schema)
+    df = spread(df)
 
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa

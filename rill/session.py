@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -73,3 +73,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """``df`` with at least ``minimum`` partitions (default: the cluster's parallelism).
+
+    For Python-heavy narrow stages on inputs with few splits (a small file is one
+    split); an input that already has enough partitions is returned unchanged.
+    """
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
