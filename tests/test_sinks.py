@@ -81,7 +81,7 @@ class _Failing:
 def test_connection_closed_on_failure(spark, tmp_path):
     df = spark.range(10).coalesce(1)
     with pytest.raises(Exception):
-        deliver(df, _Failing(str(tmp_path)), "t", batch_size=2)
+        deliver(df, _Failing(str(tmp_path)), "t", batch_size=2, min_partitions=1)
     assert os.path.exists(tmp_path / "closed-0")
 
 
