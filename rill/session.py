@@ -31,7 +31,11 @@ def shared_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running streaming jobs")
         value = tempfile.mkdtemp(prefix="rill-")
-        spark.conf.set(CHECKPOINT_KEY, value)
+        try:
+            spark.conf.set(CHECKPOINT_KEY, value)
+        except Exception:
+            # Core settings may be read-only at run time; the context keeps the folder.
+            pass
     spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
