@@ -30,8 +30,9 @@ from rill.session import ship_package
 KAFKA_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
 
-def _ends(path: str, topics: list[str], until_ms: int | None) -> dict[str, dict[str, list[int]]]:
-    """Per topic and partition: [first offset, last offset + 1] of the served messages."""
+def _file_ends(path: str, topics: list[str], until_ms: int | None) -> dict[tuple[str, int], list[int]]:
+    """Per (topic, partition) in one file: [first offset, last offset + 1] of the served
+    messages, folded batch by batch so memory stays bounded by the partition count."""
     import pyarrow as pa
     import pyarrow.compute as pc
     import pyarrow.dataset as ds
@@ -39,11 +40,45 @@ def _ends(path: str, topics: list[str], until_ms: int | None) -> dict[str, dict[
     cond = pc.field("topic").isin(topics)
     if until_ms is not None:
         cond = cond & (pc.field("msg_ts") <= pc.scalar(pa.scalar(until_ms, type=pa.timestamp("ms", tz="UTC"))))
-    table = ds.dataset(path, format="parquet").to_table(columns=["topic", "partition", "offset"], filter=cond)
-    grouped = table.group_by(["topic", "partition"]).aggregate([("offset", "min"), ("offset", "max")])
+    out: dict[tuple[str, int], list[int]] = {}
+    scanner = ds.dataset(path, format="parquet").scanner(columns=["topic", "partition", "offset"], filter=cond)
+    for batch in scanner.to_batches():
+        if batch.num_rows == 0:
+            continue
+        grouped = pa.Table.from_batches([batch]).group_by(["topic", "partition"]).aggregate(
+            [("offset", "min"), ("offset", "max")]
+        )
+        for row in grouped.to_pylist():
+            key = (row["topic"], row["partition"])
+            lo, hi = row["offset_min"], row["offset_max"] + 1
+            if key in out:
+                out[key] = [min(out[key][0], lo), max(out[key][1], hi)]
+            else:
+                out[key] = [lo, hi]
+    return out
+
+
+def _ends(path: str, topics: list[str], until_ms: int | None, cache: dict | None = None) -> dict[str, dict[str, list[int]]]:
+    """Per topic and partition: [first offset, last offset + 1] of the served messages.
+
+    Log files are immutable, so per-file results are kept in ``cache`` (when no time
+    cut-off applies) and each call reads only files it has not seen.
+    """
+    import pyarrow.dataset as ds
+
+    merged: dict[tuple[str, int], list[int]] = {}
+    for f in ds.dataset(path, format="parquet").files:
+        if cache is not None and until_ms is None:
+            if f not in cache:
+                cache[f] = _file_ends(f, topics, None)
+            ends = cache[f]
+        else:
+            ends = _file_ends(f, topics, until_ms)
+        for key, (lo, hi) in ends.items():
+            merged[key] = [min(merged[key][0], lo), max(merged[key][1], hi)] if key in merged else [lo, hi]
     out: dict[str, dict[str, list[int]]] = {}
-    for row in grouped.to_pylist():
-        out.setdefault(row["topic"], {})[str(row["partition"])] = [row["offset_min"], row["offset_max"] + 1]
+    for (topic, partition), v in merged.items():
+        out.setdefault(topic, {})[str(partition)] = v
     return out
 
 
@@ -59,14 +94,16 @@ class _Reader(DataSourceStreamReader):
         self.starting = options.get("startingOffsets", "earliest")
         until = options.get("until_ts_ms")
         self.until = int(until) if until not in (None, "") else None
+        self._seen: dict = {}
 
     def initialOffset(self) -> dict:
-        ends = _ends(self.path, self.topics, self.until)
+        ends = _ends(self.path, self.topics, self.until, self._seen)
         pick = 0 if self.starting == "earliest" else 1
         return {t: {p: v[pick] for p, v in parts.items()} for t, parts in ends.items()}
 
     def latestOffset(self) -> dict:
-        return {t: {p: v[1] for p, v in parts.items()} for t, parts in _ends(self.path, self.topics, self.until).items()}
+        ends = _ends(self.path, self.topics, self.until, self._seen)
+        return {t: {p: v[1] for p, v in parts.items()} for t, parts in ends.items()}
 
     def partitions(self, start: dict, end: dict):
         out = []
