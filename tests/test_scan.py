@@ -10,7 +10,7 @@ from rill.operators.scan import SplitPolicy
 
 SCHEMA = "seq bigint, user_name string, url string, ts_ms bigint"
 
-# Out-of-order sample clicks: two users tie on counts, timestamps repeat.
+# Made-up out-of-order clicks: two users tie on counts, timestamps repeat.
 SAMPLE = [
     (0, "Jack", "/home", 4000),
     (1, "Alice", "/home/game", 2000),

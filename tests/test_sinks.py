@@ -14,7 +14,7 @@ from rill.sinks.folder_store import FolderStoreFactory, read_store
 
 SCHEMA = "seq bigint, user_name string, url string, ts_ms bigint"
 
-# Sample clicks for the sinks.
+# Made-up sample clicks for the sinks.
 SINK_CLICKS = [
     (0, "Mary", "./home", 1000), (1, "Bob", "./cart", 2000), (2, "Alice", "./prod?id=100", 3000),
     (3, "Alice", "./prod?id=200", 3500), (4, "Bob", "./prod?id=2", 2500), (5, "Alice", "./prod?id=300", 3600),
