@@ -7,7 +7,7 @@ update-mode aggregation, so each job runs the batch operators of
 by batch id, so a replayed batch reproduces its rows exactly and hot users are split
 across tasks exactly as in batch.
 
-Input contract: within a key, ``seq`` rises from one micro-batch to the next (a job
+Input requirement: within a key, ``seq`` rises from one micro-batch to the next (a job
 fails if it goes backwards). The global jobs (leader, lateness) need every batch's seqs
 above all earlier ones, which the ``clicklog`` source guarantees.
 
