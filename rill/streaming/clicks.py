@@ -32,7 +32,7 @@ from rill.operators.running import (
     ts_summary_aggregates,
     ts_summary_columns,
 )
-from rill.operators.scan import SplitPolicy, keyed_running
+from rill.operators.scan import SplitPolicy, column_bounds, keyed_running
 from rill.streaming.state import BatchOutputTable, CarryTable, VersionedTable
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -138,7 +138,7 @@ class RunningTopUser(RunningPageViews):
         views = self.counted(batch, batch_id)
         prev = self.leader.before(batch_id)
         carry = None if prev is None else prev.select("lead").scalar()
-        rows = leader_so_far(views, k, o, "page_views", carry=carry)
+        rows = leader_so_far(views, k, o, "page_views", carry=carry, bounds=column_bounds(batch, o))
         self.output.write(batch_id, rows)
         # The leader after the batch is the key with the largest (total, last seq).
         best = self._new_counts.agg(
