@@ -34,8 +34,6 @@ def embedded_database(name: str | None = None) -> tuple[str, dict]:
     return url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
 
-DB_COLUMN_TYPES = None
-
 
 def file_sink_rolling(spark: SparkSession, data_dir: str, out: str | None = None,
                       max_lines: int = 1_000_000) -> DataFrame:
@@ -62,7 +60,7 @@ def db_click_append(spark: SparkSession, data_dir: str, url: str | None = None,
     if url is None:
         url, properties = embedded_database()
     rows = shaping.table_rows(read_clicks(spark, data_dir))
-    jdbc.append(rows, url, table, properties, batch_size=1000, column_types=DB_COLUMN_TYPES)
+    jdbc.append(rows, url, table, properties, batch_size=1000)
     return jdbc.read(spark, url, table, properties).select("user_name", "url")
 
 
