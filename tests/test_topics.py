@@ -81,3 +81,27 @@ def test_subscribe_reads_only_the_topic(spark, log_dir):
     assert got.where("value_text is null").count() == sum(
         1 for r in rows if r[0] == "shop.clicks" and (r[4] is None or r[4].startswith(b"\xff"))
     )
+
+
+def _write_log(path, rows):
+    table = pa.table({
+        "topic": [r[0] for r in rows], "partition": pa.array([r[1] for r in rows], pa.int32()),
+        "offset": pa.array([r[2] for r in rows], pa.int64()), "msg_key": pa.array([None] * len(rows), pa.binary()),
+        "value": pa.array([r[3] for r in rows], pa.binary()),
+        "msg_ts": pa.array([r[4] for r in rows], pa.timestamp("us", tz="UTC")),
+    })
+    pq.write_table(table, str(path))
+
+
+def test_latest_start_skips_existing_messages(spark, tmp_path):
+    log = tmp_path / "log"
+    log.mkdir()
+    # Made-up messages: two already in the log, two appended after the first start.
+    _write_log(log / "part-0.parquet", [("shop.clicks", 0, 0, b"a, /x, 1", 1), ("shop.clicks", 1, 0, b"b, /y, 2", 2)])
+    job = topics.MessageText(spark, run_dir(spark, "latest"))
+    job.start(topic_stream(spark, str(log), ["shop.clicks"], "latest")).awaitTermination()
+    assert job.result().count() == 0
+    _write_log(log / "part-1.parquet", [("shop.clicks", 0, 1, b"c, /z, 3", 3), ("shop.clicks", 1, 1, b"d, /w, 4", 4)])
+    job.start(topic_stream(spark, str(log), ["shop.clicks"], "latest")).awaitTermination()
+    got = sorted((r["partition"], r["offset"], r["value_text"]) for r in job.result().collect())
+    assert got == [(0, 1, "c, /z, 3"), (1, 1, "d, /w, 4")]
