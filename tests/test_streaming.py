@@ -6,6 +6,7 @@ import uuid
 import pytest
 
 from rill.operators import lateness, running
+from rill.operators.scan import SplitPolicy
 from rill.plans import reference_sql
 from rill.session import run_dir
 from rill.sources.clicklog import click_stream, seq_bounds
@@ -88,7 +89,8 @@ def test_engine_watermark_drops_late_rows(spark):
     assert job.result().first()["clicks"] == 5
 
 
-def test_running_word_counts_resume(spark, tmp_path):
+@pytest.mark.parametrize("rows_per_block", [1_000_000, 1])
+def test_running_word_counts_resume(spark, tmp_path, rows_per_block):
     # Made-up files landing in a folder, oldest first.
     folder = tmp_path / "landing"
     folder.mkdir()
@@ -97,7 +99,8 @@ def test_running_word_counts_resume(spark, tmp_path):
         p = folder / f"f{i}.txt"
         p.write_text(t, encoding="utf-8")
         os.utime(p, (1000 + i, 1000 + i))
-    job = words.RunningWordCounts(spark, run_dir(spark, "words"))
+    policy = SplitPolicy(rows_per_block=rows_per_block, max_hot_keys=2, block_budget=4)
+    job = words.RunningWordCounts(spark, run_dir(spark, "words"), policy)
     q = job.start(stream_text_folder(spark, str(folder), 1), {"processingTime": "0 seconds"})
     while q.lastProgress is None or q.lastProgress["batchId"] < 1:
         q.awaitTermination(0.1)
@@ -113,3 +116,18 @@ def test_running_word_counts_resume(spark, tmp_path):
                 seen[w] = seen.get(w, 0) + 1
                 want[(f"f{i}.txt", ln, pos)] = (w, seen[w])
     assert got == want
+
+
+@pytest.mark.parametrize(
+    "name,factory",
+    [
+        ("running_page_views", lambda s, r, p: clicks.RunningPageViews(s, r, policy=p)),
+        ("keyed_running_ts_summary", lambda s, r, p: clicks.RunningTsSummary(s, r, policy=p)),
+    ],
+)
+def test_hot_keys_split_across_restarts(spark, small, name, factory):
+    # Small blocks make the busiest users hot in every micro-batch, so carried totals
+    # meet split keys.
+    policy = SplitPolicy(rows_per_block=40, max_hot_keys=3, block_budget=12)
+    job = _legs(spark, small, factory(spark, run_dir(spark, f"hot-{name}"), policy), _cuts(small))
+    assert_same(job.result(), small, reference_sql(name))
