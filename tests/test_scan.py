@@ -114,3 +114,12 @@ def test_sum_does_not_overflow(spark):
     df = spark.createDataFrame([(0, "u", "/", big), (1, "u", "/", big)], SCHEMA)
     sums = [int(r["sum_ts"]) for r in running.running_extreme(df, "sum").orderBy("seq").collect()]
     assert sums == [big, 2 * big]
+
+
+def test_periodic_watermark(spark):
+    rows = [(0, "Mary", "/", 10000), (1, "Bob", "/", 20000), (2, "Bob", "/", 15000), (3, "Bob", "/", 14999),
+            (4, "Mary", "/", 9000), (5, "Bob", "/", 10000), (6, "Mary", "/", 20000), (7, "Bob", "/", 19999),
+            (8, None, "/", None)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r["seq"]: (r["watermark_ms"], r["is_late"]) for r in lateness.audit_periodic(df, period=3).collect()}
+    assert [got[i] for i in range(9)] == [(None, False)] * 3 + [(14999, True)] * 3 + [(14999, False)] * 3
