@@ -76,6 +76,10 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(target)
+    # Planner processes of Python data sources start on the driver with the worker
+    # environment; the zip on their PYTHONPATH lets them import the package too.
+    env = spark.sparkContext.environment
+    env["PYTHONPATH"] = os.pathsep.join(p for p in (target, env.get("PYTHONPATH", "")) if p)
     _SHIPPED.add(app)
 
 
