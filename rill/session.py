@@ -8,8 +8,10 @@ machine. Only a local-mode session without that setting gets a fresh folder of i
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +52,18 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet under :func:`shared_dir` and read back.
+
+    For results that several later steps read, and to cut long lineages: the files
+    survive the loss of any executor. They stay until the folder is cleaned up, since the
+    caller may read the result at any time.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -57,18 +71,15 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
     Python data sources and pandas functions run in executor processes, which may not
-    have the package installed. The package is zipped once per session into the shared
-    folder and added with ``addPyFile``, which distributes it to the executors.
+    have the package installed. The package is zipped once per application on the driver;
+    ``addPyFile`` then serves the zip to every executor, whatever file system the cluster
+    shares.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    import os
-    import zipfile
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_dir(spark)}/python/{uuid.uuid4().hex}/rill.zip".replace("file:", "")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="rill-py-")), "rill.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
