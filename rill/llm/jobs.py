@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.llm.near_copies import near_copy_groups
+from rill.llm.quality import learn_quality, quality_score
+from rill.llm.toxicity import learn_toxicity, toxicity_score
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +22,25 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by near-equal sets of two-word shingles."""
     found = near_copy_groups(_documents(spark, data_dir), shingle=2, similarity=0.8)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out for measuring."""
+    docs = _documents(spark, data_dir)
+    held_out = _hashed_id() % 5 == 0
+    model = learn_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; a quarter of the labels is held out for measuring."""
+    docs = _documents(spark, data_dir)
+    held_out = _hashed_id() % 4 == 2
+    model = learn_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def _hashed_id():
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))

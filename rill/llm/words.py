@@ -21,11 +21,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def blocks(data: bytes):
-    """``data`` in pieces of about a megabyte, cut at white space, so no word is split."""
+def pieces(data: bytes, size: int):
+    """``data`` in pieces of about ``size`` bytes, cut at white space, so no word is split."""
     start = 0
-    while len(data) - start > _BLOCK:
-        cut = _SPACE.search(data, start + _BLOCK)
+    while len(data) - start > size:
+        cut = _SPACE.search(data, start + size)
         if cut is None:
             break
         yield data[start : cut.start()]
@@ -42,7 +42,7 @@ def word_hashes(data: bytes) -> np.ndarray:
     if os.environ.get("PYTHONHASHSEED", "random") == "random":
         raise RuntimeError("PYTHONHASHSEED must be the same number on all workers")
     parts = []
-    for block in blocks(data):
+    for block in pieces(data, _BLOCK):
         words = block.split()
         parts.append(np.fromiter(map(hash, words), np.int64, len(words)))
     return (parts[0] if len(parts) == 1 else np.concatenate(parts)).view(np.uint64)
