@@ -6,10 +6,16 @@ counts that say exactly what the operation found, chose or removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rill.llm import credentials
 from rill.llm.near_copies import near_copy_groups
+from rill.llm.packing import pack_documents
+from rill.llm.personal import KINDS as PERSONAL_KINDS
+from rill.llm.personal import personal_spans
 from rill.llm.quality import learn_quality, quality_score
 from rill.llm.toxicity import learn_toxicity, toxicity_score
 
@@ -44,3 +50,37 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _hashed_id():
     return F.crc32(F.col("doc_id").cast("string").cast("binary"))
+
+
+def packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 4,096 tokens, one row per piece."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(_documents(spark, data_dir), tokenizer, end_id=2)
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the plain forms, and all positions."""
+    docs = _documents(spark, data_dir)
+    found = docs.select("doc_id", credentials.secret_spans(F.col("text")).alias("found"))
+    return found.select("doc_id", *_digest(credentials.KINDS, plain=3))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts of the plain forms, and all positions."""
+    return personal_spans(_documents(spark, data_dir)).select("doc_id", *_digest(PERSONAL_KINDS, plain=4))
+
+
+def _digest(kinds: tuple[str, ...], plain: int) -> list[Column]:
+    """Counts of the first ``plain`` kinds in ``found``, their checksum, and all as text."""
+    names = F.array(*map(F.lit, kinds))
+
+    def listed(spans: Column) -> Column:
+        one = lambda s: F.concat_ws(":", names[s["rank"]], s["start"].cast("string"), s["end"].cast("string"))
+        return F.array_join(F.transform(spans, one), ",")
+
+    def count(rank: int) -> Column:
+        return F.size(F.filter("found", lambda s: s["rank"] == rank)).cast("long")
+
+    counts = [count(i).alias(f"n_{kinds[i]}") for i in range(plain)]
+    base = F.filter("found", lambda s: s["rank"] < plain)
+    return [*counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans")]
