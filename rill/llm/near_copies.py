@@ -78,7 +78,7 @@ def near_copy_groups(
     missed with a probability below 0.00001.
 
     Documents with equal sets form one class and are handled once. In a bucket of
-    candidates each class is compared with the bucket's first one; only classes that are
+    candidates each class is compared with the one that meets most others; only classes that are
     then still in different components are compared with each other, so a large group of
     copies costs as many comparisons as it has members, and no link is left out.
 
@@ -97,12 +97,17 @@ def near_copy_groups(
         ),
         "near_copies",
     )
-    classes = (
-        sketched.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
-    )
+    classes = sketched.where("n_shingles > 0").groupBy("class")
+    classes = classes.agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
     banded = classes.select("class", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("class").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = materialize(banded.join(shared, "band"), "near_copies")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = materialize(banded.join(shared, "band").join(classes.select("class", "size"), "class"), "near_copies")
+    # The hub of a bucket is the class that meets most others: of edited copies, the original.
+    meetings = members.groupBy("class").agg(F.sum("n").alias("met"))
+    members = members.join(meetings, "class")
+    hubs = members.groupBy("band").agg(F.max(F.struct("met", "class", "size")).alias("hub"))
+    hubs = hubs.select("band", F.col("hub.class").alias("hub"), F.col("hub.size").alias("hub_size"))
+    members = materialize(members.drop("met").join(hubs, "band"), "near_copies")
 
     wanted = members.select("class").distinct()
     owners = sketched.join(wanted, "class").groupBy("class").agg(F.min(F.struct("doc_id", "text_hash")).alias("at"))
@@ -116,22 +121,24 @@ def near_copy_groups(
     )
 
     percent = round(100 * similarity)
-    to_hub = members.where("class != hub").select(F.col("hub").alias("a"), F.col("class").alias("b")).distinct()
+    alike = f"100 * least({{0}}, {{1}}) >= {percent} * greatest({{0}}, {{1}})"  # sets of other sizes can't be linked
+    to_hub = members.where("class != hub").where(alike.format("size", "hub_size"))
+    to_hub = to_hub.select(F.least("hub", "class").alias("a"), F.greatest("hub", "class").alias("b")).distinct()
     links = materialize(_confirmed(to_hub, sets, percent), "near_copies")
     roots = connected_components(links)
 
     # Pairs that did not meet at a hub and are not yet connected.
     rooted = members.where("n > 2").join(roots, F.col("class") == F.col("node"), "left")
-    rooted = rooted.select("band", "hub", "class", F.coalesce("root", "class").alias("root"))
+    rooted = rooted.select("band", "hub", "class", "size", F.coalesce("root", "class").alias("root"))
     split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     rooted = materialize(rooted.join(split.select("band"), "band"), "near_copies")
     hub_roots = rooted.where("class = hub").select("band", F.col("root").alias("hub_root"))
     rest = rooted.where("class != hub").join(hub_roots, "band")
-    left = rest.where("root != hub_root").select("band", F.col("class").alias("a"), F.col("root").alias("a_root"))
-    right = rest.select("band", F.col("class").alias("b"), F.col("root").alias("b_root"), "hub_root")
+    left = rest.where("root != hub_root").select("band", F.col("class").alias("a"), F.col("root").alias("a_root"), F.col("size").alias("a_size"))
+    right = rest.select("band", F.col("class").alias("b"), F.col("root").alias("b_root"), F.col("size").alias("b_size"), "hub_root")
     between = (
         left.join(right, "band")
-        .where("a_root != b_root and (b_root = hub_root or a < b)")
+        .where("a_root != b_root and (b_root = hub_root or a < b) and " + alike.format("a_size", "b_size"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
