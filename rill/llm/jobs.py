@@ -17,6 +17,7 @@ from rill.llm.packing import pack_documents
 from rill.llm.personal import KINDS as PERSONAL_KINDS
 from rill.llm.personal import personal_spans
 from rill.llm.quality import learn_quality, quality_score
+from rill.llm.substrings import remove_repeats
 from rill.llm.toxicity import learn_toxicity, toxicity_score
 
 
@@ -30,6 +31,12 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 20-word sequences that occur earlier."""
+    left = remove_repeats(_documents(spark, data_dir), span=20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out for measuring."""
     docs = _documents(spark, data_dir)
