@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.llm import credentials
+from rill.llm.decontaminate import find_leaks
 from rill.llm.near_copies import near_copy_groups
 from rill.llm.packing import pack_documents
 from rill.llm.personal import KINDS as PERSONAL_KINDS
@@ -19,6 +20,7 @@ from rill.llm.personal import personal_spans
 from rill.llm.quality import learn_quality, quality_score
 from rill.llm.substrings import remove_repeats
 from rill.llm.toxicity import learn_toxicity, toxicity_score
+from rill.llm.warc import read_archives, write_archives
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +93,18 @@ def _digest(kinds: tuple[str, ...], plain: int) -> list[Column]:
     counts = [count(i).alias(f"n_{kinds[i]}") for i in range(plain)]
     base = F.filter("found", lambda s: s["rank"] < plain)
     return [*counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans")]
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written as web archives and read back: length, digest and kind of each record."""
+    written = write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    number = lambda c: F.regexp_extract(c, "([-0-9]+)>$", 1).try_cast("long")
+    return read_archives(written, with_chunks=False).select(
+        number("record_id").alias("page_id"), F.col("bytes_so_far").alias("payload_bytes"), F.col("digest_so_far").alias("payload_digest"),
+        "record_type", number("refers_to").alias("refers_to"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document and benchmark item of which it contains question and answer."""
+    return find_leaks(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
