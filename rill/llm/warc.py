@@ -126,7 +126,8 @@ def read_archives(archives: DataFrame, with_chunks: bool = True) -> DataFrame:
                             rows, held = [], 0
                     yield _batch(rows)
 
-    return archives.select("archive").repartition(F.col("archive")).mapInArrow(read, _CHUNK_ROWS)
+    tasks = max(1, archives.count())  # a given number, so that these few rows are not put together again
+    return archives.select("archive").repartition(tasks).mapInArrow(read, _CHUNK_ROWS)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
