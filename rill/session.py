@@ -94,6 +94,18 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+def prepare_workers(spark: SparkSession, rows: int = 1000) -> None:
+    """Ship the package, and hand Python at most ``rows`` rows at a time.
+
+    For functions over whole texts: Spark's default of 10,000 rows per batch can be more
+    than a worker's memory holds when some texts are long.
+    """
+    ship_package(spark)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, str(rows))
+
+
 def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
     """``df`` with at least ``minimum`` partitions (default: the cluster's parallelism).
 
