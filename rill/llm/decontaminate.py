@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rill.session import ship_package
+from rill.session import prepare_workers
 
 #: Letters, digits and bytes above ASCII as they are; everything else separates words.
 _LETTERS = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
@@ -129,7 +129,7 @@ def find_leaks(
     ``index_bytes`` of text, each of which is sent to all workers and meets all documents.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     parts: list[list[tuple[int, list[bytes]]]] = [[]]
     size = 0

@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 
 from rill.llm.words import mix, word_hashes
 
-SAMPLES = 128
-_ROWS = 128  # rows handled together; their words draw once
+SAMPLES = 64
+_ROWS = 256  # rows handled together; their words draw once
 
 
 def _draws(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per word and sample: a gamma number, the logarithm of another, and a uniform shift."""
     at = words[:, None] + mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))[None, :]
-    parts = [mix(at + np.uint64(i)) for i in (1, 2, 3)]
-    low = [((p & np.uint64(0xFFFFFFFF)).astype(np.float32) + np.float32(0.5)) * np.float32(2**-32) for p in parts[:2]]
-    high = [((p >> np.uint64(32)).astype(np.float32) + np.float32(0.5)) * np.float32(2**-32) for p in parts]
-    gamma, other = (np.maximum(-np.log(a) - np.log(b), np.float32(1e-6)) for a, b in zip(low, high))
-    return gamma, np.log(other), np.minimum(high[2], np.float32(0.9999999))
+    first, second = mix(at), mix(at + np.uint64(1))
+    part = lambda x, shift: ((x >> np.uint64(shift) & np.uint64(0x1FFFFF)).astype(np.float32) + np.float32(0.5)) * np.float32(2**-21)
+    gamma = np.maximum(-np.log(part(first, 0) * part(first, 21)), np.float32(1e-6))
+    other = np.maximum(-np.log(part(second, 0) * part(second, 21)), np.float32(1e-6))
+    return gamma, np.log(other), np.minimum(part(first, 42), np.float32(0.9999999))
 
 
 def fingerprints(texts: list[str | None]) -> list[str]:

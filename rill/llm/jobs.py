@@ -21,9 +21,11 @@ from rill.llm.quality import learn_quality, quality_score
 from rill.llm.substrings import remove_repeats
 from rill.llm.toxicity import learn_toxicity, toxicity_score
 from rill.llm.warc import read_archives, write_archives
+from rill.session import prepare_workers
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare_workers(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 

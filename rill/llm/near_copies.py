@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rill.llm.components import connected_components
 from rill.llm.words import mix, sequence_hashes, word_hashes
-from rill.session import materialize, ship_package
+from rill.session import materialize, prepare_workers
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -85,7 +85,7 @@ def near_copy_groups(
     A document without words is linked with nothing. Documents without an id count as
     larger than all others; ``text_hash`` tells apart rows that share an id.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     source = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(F.xxhash64(text_col), F.lit(0)).alias("text_hash"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rill.llm.tokens import word_encoder
-from rill.session import materialize, ship_package
+from rill.session import materialize, prepare_workers
 
 _PIECE = {
     "doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "doc_tokens": pa.int64(),
@@ -73,7 +73,7 @@ def pack_documents(
     text, then ``end_id``; a null text has only the latter. ``ids_crc32`` is the checksum of
     the piece's ids as little-endian unsigned 32-bit integers.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rill.session import materialize, ship_package
+from rill.session import materialize, prepare_workers
 
 #: Kinds of findings, in the order in which those with equal starts are listed. The last
 #: four are the discovered ones.
@@ -115,7 +115,7 @@ def personal_spans(
     different known entities of that kind, and at least ``least_share`` of all its strings,
     occur in it. ``text_hash`` tells apart rows that share an id. A null text has nothing.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     source = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.xxhash64(text_col), F.lit(0)).alias("text_hash"), F.col(text_col).alias("text")
     )

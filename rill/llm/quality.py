@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rill.llm.words import pieces
-from rill.session import ship_package
+from rill.session import prepare_workers
 
 _PASSAGE = 800  # bytes
 
@@ -114,7 +114,7 @@ def learn_quality(
     The bound keeps the fit, which runs on the driver, at a fixed size. Without labels of
     both kinds, every document gets the same score.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     chosen = (
         labels.select(F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("label"))
         .where("label is not null and __id is not null")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rill.llm.words import mix, sequence_hashes, word_hashes
-from rill.session import ship_package
+from rill.session import prepare_workers
 
 _INNER = 6  # words of the k-mer that paths are filed under
 _BLOCK = 1 << 21  # words handled at a time
@@ -195,7 +195,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     line breaks. A null text is empty; documents without an id count as the first, and rows
     that share an id follow the hash of their text.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     source = docs.select(
         F.col(id_col).cast("long").alias("__id"),
         F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("doc_id"),

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rill.session import ship_package
+from rill.session import prepare_workers
 
 #: Insults known without any labels.
 INSULTS = ("idiot", "imbecile", "moron", "pathetic", "scum", "stupid", "worthless")
@@ -130,7 +130,7 @@ def learn_toxicity(
     was copied many times do not enter. ``exceptions`` are phrases that never count.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     chosen = (
         labels.select(F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("label"))
         .where("label is not null and __id is not null")

@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rill.session import materialize, run_dir, ship_package
+from rill.session import materialize, run_dir, prepare_workers
 
 CHUNK = 1 << 20
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -49,7 +49,7 @@ def write_archives(
     of their own and are not in the result.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     folder = folder or run_dir(spark, "warc")
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     source = pages.select(F.col(id_col).cast("long").alias("id"), F.col(uri_col).cast("string").alias("uri"), payload.alias("payload"))
@@ -109,7 +109,7 @@ def read_archives(archives: DataFrame, with_chunks: bool = True) -> DataFrame:
     revisits, length and digest are those that the record states. Without ``with_chunks``,
     only the last row of each record is returned, and without its bytes.
     """
-    ship_package(archives.sparkSession)
+    prepare_workers(archives.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
