@@ -34,7 +34,7 @@ def click_fields(text: Column) -> tuple[Column, Column, Column, Column]:
     user = F.trim(F.get(parts, 0))
     url = F.trim(F.get(parts, 1))
     ts_text = F.trim(F.get(parts, 2))
-    ts = F.when(ts_text.rlike("^-?[0-9]+$"), ts_text.try_cast("bigint"))
+    ts = F.when(ts_text.rlike(r"\A-?[0-9]+\z"), ts_text.try_cast("bigint"))
     return user, url, ts, F.size(parts)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 def write_bucketed_lines(lines: DataFrame, out: str, max_lines: int = 1_000_000, mode: str = "append") -> None:
     """Write ``(bucket, line)`` rows as text part files partitioned by bucket."""
-    lines.select("line", "bucket").write.mode(mode).partitionBy("bucket").option("maxRecordsPerFile", max_lines).text(out)
+    lines.select("line", "bucket").write.mode(mode).partitionBy("bucket").option("maxRecordsPerFile", max_lines).text(out, lineSep="\n")
 
 
 def stream_bucketed_lines(lines: DataFrame, out: str, checkpoint: str, max_lines: int = 1_000_000,
@@ -27,6 +27,7 @@ def stream_bucketed_lines(lines: DataFrame, out: str, checkpoint: str, max_lines
         .option("path", out)
         .option("checkpointLocation", checkpoint)
         .option("maxRecordsPerFile", max_lines)
+        .option("lineSep", "\n")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
@@ -34,4 +35,4 @@ def stream_bucketed_lines(lines: DataFrame, out: str, checkpoint: str, max_lines
 
 def read_bucketed_lines(spark: SparkSession, out: str) -> DataFrame:
     """``(bucket, line)``: every committed line with its bucket."""
-    return spark.read.schema("line string, bucket string").format("text").load(out).select("bucket", "line")
+    return spark.read.schema("line string, bucket string").format("text").option("lineSep", "\n").load(out).select("bucket", "line")

@@ -2,25 +2,25 @@
 
 from pyspark.sql import functions as F
 
+from rill.functions.messages import click_fields
 from rill.operators import sharding, transforms
 
 SCHEMA = "seq bigint, user_name string, url string, ts_ms bigint"
 
-# Made-up sample clicks; row 7's URL equals row 1's, and some URLs share a prefix.
+# Made-up sample clicks; three share a URL, and some URLs share a prefix.
 CLICKS = [
-    (0, "Jack", "/home", 1000), (1, "Alice", "/home/game", 2000), (2, "Tom", "/product/computer", 3000),
-    (3, "Alice", "/home/test", 2800), (4, "Jack", "/home/game", 3500), (5, "Alice", "/home/product/phone", 2000),
-    (6, "Tom", "/home/product/suite", 2000), (7, "Jack", "/home/game", 2000),
+    (0, "bo", "/map", 40), (1, "ida", "/map/north", 90), (2, "cy", "/map/north", 15),
+    (3, "bo", "/map/northern", 77), (4, "ida", "/list", 5), (5, "cy", "/map/north", 300),
 ]
 
 
 def test_exact_filter_and_flatten(spark):
     df = spark.createDataFrame(CLICKS, SCHEMA)
-    kept = sorted(r["seq"] for r in transforms.filter_equals(df, "url", "/home/game").collect())
-    assert kept == [1, 4, 7]
+    kept = sorted(r["seq"] for r in transforms.filter_equals(df, "url", "/map/north").collect())
+    assert kept == [1, 2, 5]
     flat = transforms.flatten_fields(df).orderBy("seq", "pos").collect()
-    assert len(flat) == 24 and [r["value"] for r in flat[:3]] == ["Jack", "/home", "1000"]
-    assert transforms.project_url(df).count() == 8
+    assert len(flat) == 18 and [r["value"] for r in flat[:3]] == ["bo", "/map", "40"]
+    assert transforms.project_url(df).count() == 6
 
 
 def test_custom_shards_of_integers(spark):
@@ -29,3 +29,9 @@ def test_custom_shards_of_integers(spark):
     got = {s: sorted(r["value"] for r in out.where(F.col("shard") == s).collect()) for s in (0, 1)}
     assert got == {0: [2, 4, 6, 8], 1: [1, 3, 5, 7]}
     assert out.where(F.spark_partition_id() != F.col("shard")).count() == 0
+
+
+def test_time_of_a_message_is_digits_only(spark):
+    # Made-up messages; a line break is no part of a number.
+    df = spark.createDataFrame([("u, /x, 123",), ("u, /x, 123\n",), ("u, /x, 123\r",), ("u, /x, -5",)], "text string")
+    assert [r["ts"] for r in df.select(click_fields(F.col("text"))[2].alias("ts")).collect()] == [123, None, None, -5]

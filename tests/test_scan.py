@@ -12,14 +12,14 @@ SCHEMA = "seq bigint, user_name string, url string, ts_ms bigint"
 
 # Made-up out-of-order clicks: two users tie on counts, timestamps repeat.
 SAMPLE = [
-    (0, "Jack", "/home", 4000),
-    (1, "Alice", "/home/game", 2000),
-    (2, "Tom", "/product/computer", 3000),
-    (3, "Alice", "/home/test", 2800),
-    (4, "Jack", "/home/game", 3500),
-    (5, "Alice", "/home/product/phone", 2000),
-    (6, "Tom", "/home/product/suite", 2000),
-    (7, "Jack", "/home/game/cjml", 2000),
+    (0, "bo", "/a", 700),
+    (1, "bo", "/b", 900),
+    (2, "ida", "/a", 900),
+    (3, "cy", "/c", 100),
+    (4, "ida", "/d", 900),
+    (5, "ida", "/b", 300),
+    (6, "bo", "/e", 900),
+    (7, "cy", "/a", 50),
 ]
 
 
@@ -81,10 +81,9 @@ def test_sample_tie_rules(spark):
     maxby = {r["seq"]: r["best_seq"] for r in running.running_extreme_click(df, "max").collect()}
     minby = {r["seq"]: r["best_seq"] for r in running.running_extreme_click(df, "min").collect()}
     top = [(r["user_name"], r["page_views"]) for r in running.running_top_user(df).orderBy("seq").collect()]
-    assert [maxby[i] for i in range(8)] == [0, 1, 2, 3, 0, 3, 2, 0]
-    assert [minby[i] for i in range(8)] == [0, 1, 2, 1, 4, 1, 6, 7]
-    assert top == [("Jack", 1), ("Alice", 1), ("Tom", 1), ("Alice", 2), ("Jack", 2),
-                   ("Alice", 3), ("Alice", 3), ("Jack", 3)]
+    assert [maxby[i] for i in range(8)] == [0, 1, 2, 3, 2, 2, 1, 3]
+    assert [minby[i] for i in range(8)] == [0, 0, 2, 3, 2, 5, 0, 7]
+    assert top == [("bo", 1), ("bo", 2), ("bo", 2), ("bo", 2), ("ida", 2), ("ida", 3), ("bo", 3), ("bo", 3)]
 
 
 def test_watermark_boundaries(spark):

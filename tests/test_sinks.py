@@ -16,9 +16,9 @@ SCHEMA = "seq bigint, user_name string, url string, ts_ms bigint"
 
 # Made-up sample clicks for the sinks.
 SINK_CLICKS = [
-    (0, "Mary", "./home", 1000), (1, "Bob", "./cart", 2000), (2, "Alice", "./prod?id=100", 3000),
-    (3, "Alice", "./prod?id=200", 3500), (4, "Bob", "./prod?id=2", 2500), (5, "Alice", "./prod?id=300", 3600),
-    (6, "Bob", "./home", 3000), (7, "Bob", "./prod?id=1", 2300), (8, "Bob", "./prod?id=3", 3300),
+    (0, "nia", "/offers", 61_000), (1, "omar", "/help", 5_500), (2, "nia", "/offers/7", 59_000),
+    (3, "pia", "/cart", 70_250), (4, "omar", "/cart", 5_500), (5, "omar", "/pay?step=1", 99_000),
+    (6, "nia", "/", 12_000), (7, "pia", "/pay", 70_250), (8, "pia", "/bye", 1_000),
 ]
 
 
@@ -29,12 +29,12 @@ def sink_clicks(spark):
 
 def test_latest_per_key_is_by_arrival(spark, sink_clicks):
     got = {r["field"]: r["value"] for r in shaping.latest_per_key(sink_clicks).collect()}
-    assert got == {"Alice": "./prod?id=300", "Bob": "./prod?id=3", "Mary": "./home"}
+    assert got == {"nia": "/", "omar": "/pay?step=1", "pia": "/bye"}
 
 
 def test_documents(spark, sink_clicks):
     docs = {r["doc_id"]: json.loads(r["body"]) for r in shaping.documents(sink_clicks).collect()}
-    assert len(docs) == 10 and docs["0"] == {"Mary": "./home"} and docs["10"] == {"Eve": None}
+    assert len(docs) == 10 and docs["0"] == {"nia": "/offers"} and docs["10"] == {"Eve": None}
 
 
 def test_wide_column_cells_collapse(spark):
@@ -95,11 +95,17 @@ def test_file_sink_caps_lines_per_file(spark, tmp_path, sink_clicks):
             if n.startswith("part-"):
                 with open(os.path.join(folder, n), encoding="utf-8") as fh:
                     assert len(fh.read().splitlines()) <= 2
-    line = back.where(F.col("line").contains("Mary")).first()
-    assert line["line"] == "Event{user='Mary', url='./home', timeStamp=1970-01-01 00:00:01.0}"
+    line = back.where(F.col("line").contains("/help")).first()
+    assert line["line"] == "Event{user='omar', url='/help', timeStamp=1970-01-01 00:00:05.5}"
     assert line["bucket"] == "1970-01-01--00"
 
 
+def test_carriage_return_stays_in_its_line(spark, tmp_path):
+    out = str(tmp_path / "files")
+    files.write_bucketed_lines(spark.createDataFrame([("b", "/a\rb")], "bucket string, line string"), out)
+    assert [r["line"] for r in files.read_bucketed_lines(spark, out).collect()] == ["/a\rb"]
+
+
 def test_jdbc_append_and_exactly_once(spark, sink_clicks):
     url, props = embedded_database()
     rows = shaping.table_rows(sink_clicks)

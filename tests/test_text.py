@@ -54,7 +54,7 @@ def _write(path, text, mtime):
 def folder(tmp_path):
     # Made-up file contents covering CR, empty lines, a trailing empty line and Unicode forms.
     root = tmp_path / "landing"
-    _write(str(root / "d1" / "a.txt"), "hello word\nhello stream\nhello java", 1_000)
+    _write(str(root / "d1" / "a.txt"), "red kite\nold kite sleeps\nkite", 1_000)
     _write(str(root / "d1" / "b.txt"), "x  y\r\n\n  \nzoë zoë\n", 2_000)
     _write(str(root / "d2" / "c.txt"), "", 3_000)
     return str(root)
@@ -64,7 +64,7 @@ def test_read_text_folder(spark, folder):
     # An empty file holds no lines; a final LF leaves one empty last line.
     rows = sorted((r["path"], r["line_no"], r["line"]) for r in read_text_folder(spark, folder).collect())
     assert rows == [
-        ("d1/a.txt", 0, "hello word"), ("d1/a.txt", 1, "hello stream"), ("d1/a.txt", 2, "hello java"),
+        ("d1/a.txt", 0, "red kite"), ("d1/a.txt", 1, "old kite sleeps"), ("d1/a.txt", 2, "kite"),
         ("d1/b.txt", 0, "x  y\r"), ("d1/b.txt", 1, ""), ("d1/b.txt", 2, "  "), ("d1/b.txt", 3, "zoë zoë"),
         ("d1/b.txt", 4, ""),
     ]
@@ -72,10 +72,10 @@ def test_read_text_folder(spark, folder):
 
 def test_word_counts_on_folder(spark, folder):
     counts = {r["word"]: r["n"] for r in text.batch_word_count(spark, folder).collect()}
-    assert counts["hello"] == 3 and counts["word"] == 1
+    assert counts["kite"] == 3 and counts["red"] == 1
     assert counts["zoë"] == 1 and counts["zoë"] == 1
     assert counts[""] == 3 and counts["y\r"] == 1
-    running = text.running_word_count(spark, folder).where(F.col("word") == "hello").orderBy("line_no").collect()
+    running = text.running_word_count(spark, folder).where(F.col("word") == "kite").orderBy("line_no").collect()
     assert [r["n"] for r in running] == [1, 2, 3]
 
 
