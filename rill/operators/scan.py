@@ -134,7 +134,7 @@ def keyed_running(
         F.broadcast(hot), _null_safe_on(vals, hot, [(k, f"__hk{i}") for i, k in enumerate(keys)]), "left"
     )
     blk = F.when(F.col("__nb").isNull(), F.lit(0).cast("long")).otherwise(
-        F.floor(((F.col("__bb") - F.col("__lo")) * F.col("__nb")) / (F.col("__hi") - F.col("__lo") + 1)).cast("long")
+        F.floor((F.col("__bb") - F.col("__lo")) / F.ceil((F.col("__hi") - F.col("__lo") + 1) / F.col("__nb"))).cast("long")
     )
     tagged = tagged.withColumn("__blk", blk).drop(*[f"__hk{i}" for i in range(len(keys))], "__lo", "__hi")
 
@@ -253,7 +253,7 @@ def global_running(
         lo, hi = both.getField("lo"), both.getField("hi")
     else:
         lo, hi = bounds
-    blk = F.floor(((F.col("__bb") - lo) * F.lit(max_blocks)) / (hi - lo + 1)).cast("long")
+    blk = F.floor((F.col("__bb") - lo) / F.ceil((hi - lo + 1) / F.lit(max_blocks))).cast("long")
     tagged = vals.withColumn("__blk", blk)
 
     frame_end = Window.currentRow if inclusive else -1

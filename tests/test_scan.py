@@ -122,3 +122,9 @@ def test_periodic_watermark(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r["seq"]: (r["watermark_ms"], r["is_late"]) for r in lateness.audit_periodic(df, period=3).collect()}
     assert [got[i] for i in range(9)] == [(None, False)] * 3 + [(14999, True)] * 3 + [(14999, False)] * 3
+
+
+def test_very_large_positions(spark):
+    df = spark.createDataFrame([(seq << 57, *rest) for seq, *rest in SAMPLE], SCHEMA)
+    top = [r["user_name"] for r in running.running_top_user(df).orderBy("seq").collect()]
+    assert top == ["bo", "bo", "bo", "bo", "ida", "ida", "bo", "bo"]
