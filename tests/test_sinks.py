@@ -2,6 +2,8 @@
 
 import json
 import os
+import sys
+import types
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from rill.plans.sinks import HASH_SCHEMA, embedded_database
 from rill.session import run_dir
 from rill.sinks import files, jdbc, shaping
-from rill.sinks.delivery import deliver
+from rill.sinks.delivery import KafkaFactory, deliver
 from rill.sinks.folder_store import FolderStoreFactory, read_store
 
 SCHEMA = "seq bigint, user_name string, url string, ts_ms bigint"
@@ -85,6 +87,33 @@ def test_connection_closed_on_failure(spark, tmp_path):
     assert os.path.exists(tmp_path / "closed-0")
 
 
+def test_failed_delivery_publishes_nothing(tmp_path):
+    client = FolderStoreFactory(str(tmp_path))("t", 0)
+    client.write([{"field": "a"}])
+    client.close()  # without a commit, as after a failed write
+    assert os.listdir(tmp_path) == []
+
+
+def test_refused_message_fails_the_write(monkeypatch):
+    class Refused:
+        def get(self):
+            raise RuntimeError("made-up refusal")
+
+    class Producer:
+        def __init__(self, **settings):
+            pass
+
+        def send(self, topic, key, value):
+            return Refused()
+
+        def flush(self):
+            pass
+
+    monkeypatch.setitem(sys.modules, "kafka", types.SimpleNamespace(KafkaProducer=Producer))
+    with pytest.raises(RuntimeError, match="refusal"):
+        KafkaFactory("host:9092")("t", 0).write([{"topic": "t", "key": None, "value": b"x"}])
+
+
 def test_file_sink_caps_lines_per_file(spark, tmp_path, sink_clicks):
     out = str(tmp_path / "files")
     files.write_bucketed_lines(shaping.event_lines(sink_clicks).coalesce(1), out, max_lines=2)
