@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rill.operators.scan import Running, global_running
+from rill.operators.scan import ROWS_PER_BLOCK, Running, global_running
 
 AUDIT_COLUMNS = ["seq", "user_name", "ts_ms", "watermark_ms", "is_late"]
 
@@ -52,7 +52,8 @@ def _flag(df: DataFrame, ts_ms: str, watermark: Column) -> DataFrame:
 
 
 def earlier_max(
-    df: DataFrame, value: Column, name: str, order: str = "seq", carry: Column | None = None, max_blocks: int = 4096
+    df: DataFrame, value: Column, name: str, order: str = "seq", carry: Column | None = None,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Add ``name``: the maximum of ``value`` over rows strictly before this one in ``order``."""
     return global_running(
@@ -61,7 +62,7 @@ def earlier_max(
         [Running(name, value, "max")],
         inclusive=False,
         carry={name: carry} if carry is not None else None,
-        max_blocks=max_blocks,
+        rows_per_block=rows_per_block,
     )
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rill.operators.scan import Running, SplitPolicy, column_bounds, count_so_far, global_running, keyed_running
+from rill.operators.scan import ROWS_PER_BLOCK, Running, count_so_far, extent_of, global_running, keyed_running
 
 
 def _first_value(order: str, field: str) -> Column:
@@ -46,14 +46,14 @@ def running_page_views(
     key: str = "user_name",
     order: str = "seq",
     carry: DataFrame | None = None,
-    policy: SplitPolicy = SplitPolicy(),
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """``(seq, user_name, page_views)``: the key's number of clicks so far, this one included.
 
     ``carry`` (key, page_views) holds totals from earlier input.
     """
     out = keyed_running(
-        clicks.select(order, key), [key], [order], [count_so_far("page_views")], carry=carry, policy=policy
+        clicks.select(order, key), [key], [order], [count_so_far("page_views")], carry=carry, rows_per_block=rows_per_block
     )
     return out.select(order, key, "page_views")
 
@@ -65,7 +65,7 @@ def running_extreme(
     key: str = "user_name",
     order: str = "seq",
     url: str = "url",
-    policy: SplitPolicy = SplitPolicy(),
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Running ``min``, ``max`` or ``sum`` of ``field`` per key.
 
@@ -80,7 +80,7 @@ def running_extreme(
         [key],
         [order],
         [Running("__first", _first_value(order, url), "min"), Running("__agg", value, how)],
-        policy=policy,
+        rows_per_block=rows_per_block,
     )
     return out.select(order, key, F.col("__first.v").alias(url), F.col("__agg").alias(name))
 
@@ -92,7 +92,7 @@ def running_extreme_click(
     key: str = "user_name",
     order: str = "seq",
     url: str = "url",
-    policy: SplitPolicy = SplitPolicy(),
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Per key, after each click, the whole click holding the ``max`` or ``min`` of ``field`` so far.
 
@@ -105,7 +105,7 @@ def running_extreme_click(
         agg = Running("__best", _earliest_click(field, order, url), "min")
     else:
         raise ValueError("how must be 'max' or 'min'")
-    out = keyed_running(clicks.select(order, key, url, field), [key], [order], [agg], policy=policy)
+    out = keyed_running(clicks.select(order, key, url, field), [key], [order], [agg], rows_per_block=rows_per_block)
     return out.select(
         order,
         key,
@@ -147,7 +147,7 @@ def running_ts_summary(
     order: str = "seq",
     url: str = "url",
     carry: DataFrame | None = None,
-    policy: SplitPolicy = SplitPolicy(),
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Per user after each click: first URL, min, max and exact sum of ``field``, and
     the seqs of the clicks holding the extremes (earlier click wins ties).
@@ -162,7 +162,7 @@ def running_ts_summary(
         [order],
         ts_summary_aggregates(field, order, url),
         carry=carry,
-        policy=policy,
+        rows_per_block=rows_per_block,
     )
     return out.select(*ts_summary_columns(order, key))
 
@@ -171,8 +171,7 @@ def running_top_user(
     clicks: DataFrame,
     key: str = "user_name",
     order: str = "seq",
-    policy: SplitPolicy = SplitPolicy(),
-    max_blocks: int = 4096,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """After each click, the most active key so far and its count.
 
@@ -181,8 +180,8 @@ def running_top_user(
     ``(page_views, seq)`` over all rows so far, computed as a global prefix scan.
     Returns ``(seq, user_name, page_views)``.
     """
-    views = running_page_views(clicks, key, order, policy=policy)
-    return leader_so_far(views, key, order, max_blocks=max_blocks, bounds=column_bounds(clicks, order))
+    views = running_page_views(clicks, key, order, rows_per_block=rows_per_block)
+    return leader_so_far(views, key, order, rows_per_block=rows_per_block, extent=extent_of(clicks, order))
 
 
 def leader_so_far(
@@ -191,12 +190,12 @@ def leader_so_far(
     order: str = "seq",
     count: str = "page_views",
     carry: Column | None = None,
-    max_blocks: int = 4096,
-    bounds: tuple[Column, Column] | None = None,
+    rows_per_block: int = ROWS_PER_BLOCK,
+    extent: Column | None = None,
 ) -> DataFrame:
     """Global running leader over rows carrying a per-key running ``count``.
 
-    ``bounds`` bound ``order`` (see :func:`rill.operators.scan.global_running`).
+    ``extent`` is that of ``order`` (see :func:`rill.operators.scan.global_running`).
     """
     best = F.struct(F.col(count).alias("n"), F.col(order).alias("o"), F.col(key).alias("k"))
     out = global_running(
@@ -204,8 +203,8 @@ def leader_so_far(
         [order],
         [Running("__lead", best, "max")],
         carry={"__lead": carry} if carry is not None else None,
-        max_blocks=max_blocks,
-        bounds=bounds,
+        rows_per_block=rows_per_block,
+        extent=extent,
     )
     return out.select(order, F.col("__lead.k").alias(key), F.col("__lead.n").alias(count))
 

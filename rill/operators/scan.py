@@ -5,18 +5,17 @@ same key (or of the whole table) up to this one. Written naively as
 ``Window.partitionBy(key).orderBy(seq)`` a hot key lands in one task, and a global
 running value (no key) lands the whole table in one task.
 
-Both scans here cut the order into *blocks*, fold each block locally with a window,
-fold the few block totals into per-block carries, and combine carry and local value
-(Blelloch's two-level prefix sum). Every aggregate is a monoid: ``sum``, ``min`` or
+Both scans here cut the order into *blocks* of about ``rows_per_block`` rows, so the number
+of blocks follows the number of rows. A partial aggregation gives every block its total; a
+prefix over the totals gives what each block starts from. These starting values join the
+rows as one more row at the head of their block, and an ordinary window per block gives the
+result (Blelloch's two-level prefix sum). Every aggregate is a monoid: ``sum``, ``min`` or
 ``max`` over a column, which may be a struct (lexicographic order), so "first url",
 "click with the latest timestamp" and "leader so far" are all expressible.
 
-* :func:`keyed_running` splits only hot keys. The hot-key table is the top
-  ``max_hot_keys`` keys by row count, so its size is bounded by construction and it is
-  broadcast. Every other key keeps one block and holds at most
-  ``max(rows_per_block, rows / max_hot_keys)`` rows.
-* :func:`global_running` splits the order range into at most ``max_blocks`` equal
-  ranges, so the carry table is bounded and broadcast.
+* :func:`keyed_running` cuts every key with more than ``rows_per_block`` rows. The table of
+  these keys is written once, so Spark knows its size and broadcasts it only if it is small.
+* :func:`global_running` cuts the whole table.
 
 Both accept an optional *carry-in* (the state left by earlier micro-batches) so that
 streaming jobs produce exactly the batch result.
@@ -30,7 +29,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_HOWS = ("sum", "min", "max")
+from rill.session import materialize
+
+ROWS_PER_BLOCK = 200_000
+_FOLDS = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,8 @@ class Running:
     how: str
 
     def __post_init__(self) -> None:
-        if self.how not in _HOWS:
-            raise ValueError(f"how must be one of {_HOWS}, got {self.how!r}")
+        if self.how not in _FOLDS:
+            raise ValueError(f"how must be one of {tuple(_FOLDS)}, got {self.how!r}")
 
 
 def count_so_far(name: str) -> Running:
@@ -51,24 +53,6 @@ def count_so_far(name: str) -> Running:
     return Running(name, F.lit(1).cast("long"), "sum")
 
 
-@dataclass(frozen=True)
-class SplitPolicy:
-    """How hot keys are cut into blocks.
-
-    A key with more than ``rows_per_block`` rows is hot; at most ``max_hot_keys`` keys
-    (the largest) are split, and all hot keys together get about ``block_budget``
-    blocks, never smaller than ``rows_per_block`` rows each.
-    """
-
-    rows_per_block: int = 1_000_000
-    max_hot_keys: int = 1024
-    block_budget: int = 65_536
-
-
-def _agg(how: str, col: Column) -> Column:
-    return {"sum": F.sum, "min": F.min, "max": F.max}[how](col)
-
-
 def combine(how: str, carry: Column, local: Column) -> Column:
     """Fold an earlier partial result ``carry`` into ``local``; nulls mean 'nothing yet'."""
     if how == "sum":
@@ -78,8 +62,35 @@ def combine(how: str, carry: Column, local: Column) -> Column:
     return F.greatest(carry, local)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
-    return reduce(lambda a, b: a & b, [left[lc].eqNullSafe(right[rc]) for lc, rc in pairs])
+def _with_values(df: DataFrame, order: list[str], aggs: list[Running], block_by: Column | None) -> DataFrame:
+    at = (block_by if block_by is not None else F.col(order[0])).cast("long")
+    return df.select("*", at.alias("__at"), *[a.value.alias(f"__v{i}") for i, a in enumerate(aggs)])
+
+
+def _folded(aggs: list[Running], window=None) -> list[Column]:
+    folds = [_FOLDS[a.how](f"__v{i}") for i, a in enumerate(aggs)]
+    return [(f if window is None else f.over(window)).alias(f"__v{i}") for i, f in enumerate(folds)]
+
+
+def _width(extent: str, rows_per_block: int) -> str:
+    """SQL: how much of the order one block covers, given the struct or prefix ``extent``."""
+    return f"({extent}hi - {extent}lo) div ceil({extent}n / {rows_per_block}) + 1"
+
+
+def _run_blocks(
+    rows: DataFrame, starts: DataFrame, block: list[str], order: list[str], aggs: list[Running], inclusive: bool,
+    columns: list[str],
+) -> DataFrame:
+    """Fold every block from its starting value, a row that sorts before all others."""
+    both = rows.withColumn("__is_row", F.lit(True)).unionByName(
+        starts.withColumn("__is_row", F.lit(False)), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy(*block).orderBy("__is_row", *order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    folded = [_FOLDS[a.how](f"__v{i}").over(so_far).alias(f"__r{i}") for i, a in enumerate(aggs)]
+    return both.select("*", *folded).where("__is_row").select(
+        *columns, *[F.col(f"__r{i}").alias(a.name) for i, a in enumerate(aggs)]
+    )
 
 
 def keyed_running(
@@ -90,135 +101,49 @@ def keyed_running(
     block_by: Column | None = None,
     inclusive: bool = True,
     carry: DataFrame | None = None,
-    policy: SplitPolicy = SplitPolicy(),
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Add one column per aggregate: its fold over the key's rows in ``order``.
 
     ``order`` columns must be unique within a key. ``block_by`` is a numeric column,
-    non-decreasing along ``order``, used to cut hot keys into ranges (default: the
+    non-decreasing along ``order``, used to cut large keys into ranges (default: the
     first order column). With ``inclusive=False`` the current row is left out.
     ``carry`` holds one row per key with a column per aggregate name: the totals of
     earlier input (for example earlier micro-batches) that every row starts from.
     Null keys form one key of their own.
     """
-    block_col = block_by if block_by is not None else F.col(order[0])
-    vals = df.select(
-        "*",
-        block_col.cast("long").alias("__bb"),
-        *[a.value.alias(f"__v{i}") for i, a in enumerate(aggs)],
-    )
-
-    # Hot keys: top-K by size, then sized so all of them share the block budget.
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__bb").alias("__lo"), F.max("__bb").alias("__hi")
-    )
-    hot = (
-        stats.where(F.col("__n") > policy.rows_per_block)
-        .orderBy(F.col("__n").desc())
-        .limit(policy.max_hot_keys)
-    )
-    everyone = Window.partitionBy()
-    hot = hot.withColumn(
-        "__size",
-        F.greatest(
-            F.lit(policy.rows_per_block).cast("long"),
-            F.ceil(F.sum("__n").over(everyone) / F.lit(policy.block_budget)).cast("long"),
-        ),
-    ).select(
-        *[F.col(k).alias(f"__hk{i}") for i, k in enumerate(keys)],
-        "__lo",
-        "__hi",
-        F.ceil(F.col("__n") / F.col("__size")).cast("long").alias("__nb"),
-    )
-    tagged = vals.join(
-        F.broadcast(hot), _null_safe_on(vals, hot, [(k, f"__hk{i}") for i, k in enumerate(keys)]), "left"
-    )
-    blk = F.when(F.col("__nb").isNull(), F.lit(0).cast("long")).otherwise(
-        F.floor((F.col("__bb") - F.col("__lo")) / F.ceil((F.col("__hi") - F.col("__lo") + 1) / F.col("__nb"))).cast("long")
-    )
-    tagged = tagged.withColumn("__blk", blk).drop(*[f"__hk{i}" for i in range(len(keys))], "__lo", "__hi")
-
-    frame_end = Window.currentRow if inclusive else -1
-    w = (
-        Window.partitionBy(*keys, "__blk")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, frame_end)
+    vals = _with_values(df, order, aggs, block_by)
+    sizes = vals.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).agg(
+        F.count("*").alias("__n"), F.min("__at").alias("__lo"), F.max("__at").alias("__hi")
     )
+    large = sizes.where(F.col("__n") > rows_per_block).withColumn("__width", F.expr(_width("__", rows_per_block)))
+    large = materialize(large.drop("__n", "__hi"), "large_keys")
 
-    def windowed(rows: DataFrame) -> DataFrame:
-        return rows.select(
-            "*", *[_agg(a.how, F.col(f"__v{i}")).over(w).alias(f"__l{i}") for i, a in enumerate(aggs)]
-        )
+    def is_large(rows: DataFrame) -> Column:
+        return reduce(lambda a, b: a & b, [rows[k].eqNullSafe(large[f"__k{i}"]) for i, k in enumerate(keys)])
 
-    if carry is None:
-        local = windowed(tagged)
-        hot_local = local.where(F.col("__nb").isNotNull())
-    else:
-        hot_local = windowed(tagged.where(F.col("__nb").isNotNull()))
-
-    # Carry per block of a hot key: fold of its earlier blocks (a bounded table). The
-    # totals come from the windowed rows, which are already partitioned by (key,
-    # block), so they share the window's shuffle instead of reading the input again.
-    totals = hot_local.groupBy(*keys, "__blk").agg(
-        *[_agg(a.how, F.col(f"__v{i}")).alias(f"__t{i}") for i, a in enumerate(aggs)]
-    )
-    earlier = Window.partitionBy(*keys).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
-    block_carry = totals.select(
-        *keys, "__blk", *[_agg(a.how, F.col(f"__t{i}")).over(earlier).alias(f"__c{i}") for i, a in enumerate(aggs)]
-    )
+    block = F.expr("coalesce((__at - __lo) div __width, 0)").alias("__block")
+    numbers = [f"__v{i}" for i in range(len(aggs))]
+    rows = vals.join(large, is_large(vals), "left").select(*df.columns, *numbers, block)
+    totals = vals.join(large, is_large(vals)).groupBy(*keys, block).agg(*_folded(aggs))
     if carry is not None:
-        ext = carry.select(
-            *[F.col(k).alias(f"__ek{i}") for i, k in enumerate(keys)],
-            *[F.col(a.name).alias(f"__e{i}") for i, a in enumerate(aggs)],
-        )
-        hot_ext = ext.join(
-            F.broadcast(hot.select(*[f"__hk{i}" for i in range(len(keys))])),
-            _null_safe_on(ext, hot, [(f"__ek{i}", f"__hk{i}") for i in range(len(keys))]),
-            "left_semi",
-        )
-        block_carry = block_carry.join(
-            F.broadcast(hot_ext),
-            _null_safe_on(block_carry, hot_ext, [(k, f"__ek{i}") for i, k in enumerate(keys)]),
-            "left",
-        ).select(
-            *keys,
-            "__blk",
-            *[combine(a.how, F.col(f"__e{i}"), F.col(f"__c{i}")).alias(f"__c{i}") for i, a in enumerate(aggs)],
-        )
-    block_carry = block_carry.select(
-        *[F.col(k).alias(f"__bk{i}") for i, k in enumerate(keys)],
-        F.col("__blk").alias("__bblk"),
-        *[f"__c{i}" for i in range(len(aggs))],
-    )
-
-    def with_block_carry(rows: DataFrame) -> DataFrame:
-        on_block = _null_safe_on(rows, block_carry, [(k, f"__bk{i}") for i, k in enumerate(keys)]) & (
-            rows["__blk"] == block_carry["__bblk"]
-        )
-        return rows.join(F.broadcast(block_carry), on_block, "left").select(
-            *df.columns, *[combine(a.how, F.col(f"__c{i}"), F.col(f"__l{i}")).alias(a.name) for i, a in enumerate(aggs)]
+        given = carry.select(*keys, *[F.col(a.name).alias(n) for a, n in zip(aggs, numbers)])
+        given = given.join(large, is_large(given), "left").select(
+            *keys, F.when(F.col("__width").isNull(), 0).otherwise(-1).cast("long").alias("__block"), *numbers, "__width"
         )
-
-    if carry is None:
-        # One window over every row; cold keys find no block carry.
-        return with_block_carry(local)
-
-    # With earlier totals, cold keys take theirs from a join by key; each row is
-    # windowed once, in exactly one of the two branches.
-    hot_out = with_block_carry(hot_local)
-    cold = windowed(tagged.where(F.col("__nb").isNull()))
-    cold_out = cold.join(ext, _null_safe_on(cold, ext, [(k, f"__ek{i}") for i, k in enumerate(keys)]), "left").select(
-        *df.columns,
-        *[combine(a.how, F.col(f"__e{i}"), F.col(f"__l{i}")).alias(a.name) for i, a in enumerate(aggs)],
-    )
-    return cold_out.unionByName(hot_out)
+        totals = totals.unionByName(given.where("__width is not null").drop("__width"))
+    earlier = Window.partitionBy(*keys).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(*keys, "__block", *_folded(aggs, earlier)).where("__block >= 0")
+    if carry is not None:
+        starts = starts.unionByName(given.where("__width is null").drop("__width"))
+    return _run_blocks(rows, starts, [*keys, "__block"], order, aggs, inclusive, df.columns)
 
 
-def column_bounds(df: DataFrame, column: str) -> tuple[Column, Column]:
-    """Smallest and largest value of ``column`` as scalar subqueries (one scan of that
-    column only)."""
-    both = df.agg(F.struct(F.min(column).alias("lo"), F.max(column).alias("hi"))).scalar()
-    return both.getField("lo"), both.getField("hi")
+def extent_of(df: DataFrame, column: str | Column) -> Column:
+    """Smallest and largest value of ``column`` and the number of rows, as one scalar
+    subquery (a scan of that column only)."""
+    column = F.col(column) if isinstance(column, str) else column
+    return df.agg(F.struct(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count("*").alias("n"))).scalar()
 
 
 def global_running(
@@ -228,59 +153,27 @@ def global_running(
     block_by: Column | None = None,
     inclusive: bool = True,
     carry: dict[str, Column] | None = None,
-    max_blocks: int = 4096,
-    bounds: tuple[Column, Column] | None = None,
+    rows_per_block: int = ROWS_PER_BLOCK,
+    extent: Column | None = None,
 ) -> DataFrame:
     """Add one column per aggregate: its fold over all rows up to this one in ``order``.
 
     ``block_by`` (numeric, non-decreasing along ``order``; default the first order
-    column) is cut into at most ``max_blocks`` equal ranges. Each range is folded by a
-    window of its own; the block totals (at most ``max_blocks`` rows) are folded in one
-    small window and broadcast back. ``carry`` maps aggregate names to scalar columns
+    column) is cut into equal ranges of about ``rows_per_block`` rows. Only the totals of
+    these ranges meet in one window. ``carry`` maps aggregate names to scalar columns
     (for example scalar subqueries over a state table) that every row starts from.
-    ``bounds`` are scalar columns bounding ``block_by`` (for example scalar subqueries
-    over the base table's column), so that blocking does not evaluate ``df`` once more;
-    by default they are computed from ``df``.
+    ``extent`` is :func:`extent_of` ``block_by`` over a table that is cheaper to read than
+    ``df``; by default it is computed from ``df``.
     """
-    block_col = block_by if block_by is not None else F.col(order[0])
-    vals = df.select(
-        "*",
-        block_col.cast("long").alias("__bb"),
-        *[a.value.alias(f"__v{i}") for i, a in enumerate(aggs)],
-    )
-    if bounds is None:
-        both = vals.agg(F.struct(F.min("__bb").alias("lo"), F.max("__bb").alias("hi"))).scalar()
-        lo, hi = both.getField("lo"), both.getField("hi")
-    else:
-        lo, hi = bounds
-    blk = F.floor((F.col("__bb") - lo) / F.ceil((hi - lo + 1) / F.lit(max_blocks))).cast("long")
-    tagged = vals.withColumn("__blk", blk)
-
-    frame_end = Window.currentRow if inclusive else -1
-    w = Window.partitionBy("__blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    local = tagged.select(
-        "*", *[_agg(a.how, F.col(f"__v{i}")).over(w).alias(f"__l{i}") for i, a in enumerate(aggs)]
-    )
-    # Block totals from the windowed rows: already partitioned by block, so they share
-    # the window's shuffle.
-    totals = local.groupBy("__blk").agg(
-        *[_agg(a.how, F.col(f"__v{i}")).alias(f"__t{i}") for i, a in enumerate(aggs)]
-    )
-    earlier = Window.orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
-    block_carry = totals.select(
-        F.col("__blk").alias("__bblk"),
-        *[_agg(a.how, F.col(f"__t{i}")).over(earlier).alias(f"__c{i}") for i, a in enumerate(aggs)],
-    )
-    if carry:
-        block_carry = block_carry.select(
-            "__bblk",
-            *[
-                combine(a.how, carry[a.name], F.col(f"__c{i}")).alias(f"__c{i}") if a.name in carry else F.col(f"__c{i}")
-                for i, a in enumerate(aggs)
-            ],
-        )
-    out = local.join(F.broadcast(block_carry), local["__blk"] == block_carry["__bblk"], "left")
-    return out.select(
-        *df.columns,
-        *[combine(a.how, F.col(f"__c{i}"), F.col(f"__l{i}")).alias(a.name) for i, a in enumerate(aggs)],
-    )
+    vals = _with_values(df, order, aggs, block_by)
+    extent = extent_of(vals, "__at") if extent is None else extent
+    placed = vals.withColumn("__extent", extent).withColumn(
+        "__block", F.expr(f"(__at - __extent.lo) div ({_width('__extent.', rows_per_block)})")
+    )
+    rows = placed.drop("__at", "__extent")
+    totals = rows.groupBy("__block").agg(*_folded(aggs))
+    starts = totals.select("__block", *_folded(aggs, Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)))
+    for i, a in enumerate(aggs):
+        if carry and a.name in carry:
+            starts = starts.withColumn(f"__v{i}", combine(a.how, carry[a.name], F.col(f"__v{i}")))
+    return _run_blocks(rows, starts, ["__block"], order, aggs, inclusive, df.columns)

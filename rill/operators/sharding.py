@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rill.operators.scan import SplitPolicy, count_so_far, global_running, keyed_running
+from rill.operators.scan import ROWS_PER_BLOCK, count_so_far, global_running, keyed_running
 
 
 def place_by_shard(df: DataFrame, n: int, shard: Column, name: str = "shard") -> DataFrame:
@@ -46,7 +46,7 @@ def shard_round_robin(df: DataFrame, n: int = 4, order: str = "seq") -> DataFram
 
 def shard_rescale(
     df: DataFrame, k: int = 2, source: str = "reader", n_sources: int = 4, order: str = "seq",
-    policy: SplitPolicy = SplitPolicy(),
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Scale ``n_sources`` source shards up to ``n_sources * k`` targets.
 
@@ -54,7 +54,7 @@ def shard_rescale(
     only. The per-source position is a keyed prefix count; sources are few and large,
     so they are split into blocks like any hot key.
     """
-    counted = keyed_running(df, [source], [order], [count_so_far("__pos")], policy=policy)
+    counted = keyed_running(df, [source], [order], [count_so_far("__pos")], rows_per_block=rows_per_block)
     shard = F.col(source) * F.lit(k) + F.pmod(F.col("__pos") - 1, F.lit(k))
     return place_by_shard(counted, n_sources * k, shard).drop("__pos").select(*df.columns, "shard")
 

@@ -32,7 +32,7 @@ from rill.operators.running import (
     ts_summary_aggregates,
     ts_summary_columns,
 )
-from rill.operators.scan import SplitPolicy, column_bounds, keyed_running
+from rill.operators.scan import ROWS_PER_BLOCK, extent_of, keyed_running
 from rill.streaming.state import BatchOutputTable, CarryTable, VersionedTable
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -96,9 +96,9 @@ class RunningPageViews(_ForeachBatchJob):
     output_schema = "seq bigint, user_name string, page_views bigint"
 
     def __init__(self, spark: SparkSession, root: str, key: str = "user_name", order: str = "seq",
-                 policy: SplitPolicy = SplitPolicy()):
+                 rows_per_block: int = ROWS_PER_BLOCK):
         super().__init__(spark, root)
-        self.key, self.order, self.policy = key, order, policy
+        self.key, self.order, self.rows_per_block = key, order, rows_per_block
         self.counts = CarryTable(spark, f"{self.root}/carry", f"{key} string, page_views bigint, last_seq bigint")
 
     def counted(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -109,7 +109,7 @@ class RunningPageViews(_ForeachBatchJob):
         if prev is not None:
             _check_order(clicks, prev, k, o)
         rows = running_page_views(
-            clicks, k, o, carry=None if prev is None else prev.select(k, "page_views"), policy=self.policy
+            clicks, k, o, carry=None if prev is None else prev.select(k, "page_views"), rows_per_block=self.rows_per_block
         )
         totals = clicks.groupBy(k).agg(F.count(F.lit(1)).alias("page_views"), F.max(o).alias("last_seq"))
         if prev is not None:
@@ -129,8 +129,8 @@ class RunningTopUser(RunningPageViews):
     """After every click, the most active user so far and its count."""
 
     def __init__(self, spark: SparkSession, root: str, key: str = "user_name", order: str = "seq",
-                 policy: SplitPolicy = SplitPolicy()):
-        super().__init__(spark, root, key, order, policy)
+                 rows_per_block: int = ROWS_PER_BLOCK):
+        super().__init__(spark, root, key, order, rows_per_block)
         self.leader = CarryTable(spark, f"{self.root}/leader", "lead struct<n:bigint,o:bigint,k:string>")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -138,7 +138,7 @@ class RunningTopUser(RunningPageViews):
         views = self.counted(batch, batch_id)
         prev = self.leader.before(batch_id)
         carry = None if prev is None else prev.select("lead").scalar()
-        rows = leader_so_far(views, k, o, "page_views", carry=carry, bounds=column_bounds(batch, o))
+        rows = leader_so_far(views, k, o, "page_views", carry=carry, rows_per_block=self.rows_per_block, extent=extent_of(batch, o))
         self.output.write(batch_id, rows)
         # The leader after the batch is the key with the largest (total, last seq).
         best = self._new_counts.agg(
@@ -162,9 +162,9 @@ class RunningTsSummary(_ForeachBatchJob):
         "__minby struct<t:bigint,o:bigint,v:string>, last_seq bigint"
     )
 
-    def __init__(self, spark: SparkSession, root: str, policy: SplitPolicy = SplitPolicy()):
+    def __init__(self, spark: SparkSession, root: str, rows_per_block: int = ROWS_PER_BLOCK):
         super().__init__(spark, root)
-        self.policy = policy
+        self.rows_per_block = rows_per_block
         self.totals = CarryTable(spark, f"{self.root}/carry", self.carry_schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -174,7 +174,7 @@ class RunningTsSummary(_ForeachBatchJob):
         prev = self.totals.before(batch_id)
         if prev is not None:
             _check_order(clicks, prev, k, o)
-        rows = keyed_running(clicks, [k], [o], aggs, carry=prev, policy=self.policy)
+        rows = keyed_running(clicks, [k], [o], aggs, carry=prev, rows_per_block=self.rows_per_block)
         self.output.write(batch_id, rows.select(*ts_summary_columns(o, k)))
         folds = {"min": F.min, "max": F.max, "sum": F.sum}
         totals = clicks.groupBy(k).agg(

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from rill.operators import lateness, running
-from rill.operators.scan import SplitPolicy
 
 SCHEMA = "seq bigint, user_name string, url string, ts_ms bigint"
 
@@ -61,11 +60,10 @@ def _fold(rows):
 def test_running_summary_matches_fold(spark, seed, rows_per_block):
     rows = _random_clicks(300, seed)
     df = spark.createDataFrame(rows, SCHEMA).repartition(5)
-    policy = SplitPolicy(rows_per_block=rows_per_block, max_hot_keys=3, block_budget=40)
-    got = {r["seq"]: r for r in running.running_ts_summary(df, policy=policy).collect()}
-    views = {r["seq"]: r["page_views"] for r in running.running_page_views(df, policy=policy).collect()}
+    got = {r["seq"]: r for r in running.running_ts_summary(df, rows_per_block=rows_per_block).collect()}
+    views = {r["seq"]: r["page_views"] for r in running.running_page_views(df, rows_per_block=rows_per_block).collect()}
     top = {r["seq"]: (r["user_name"], r["page_views"])
-           for r in running.running_top_user(df, policy=policy, max_blocks=7).collect()}
+           for r in running.running_top_user(df, rows_per_block=rows_per_block).collect()}
     want = _fold(rows)
     assert set(got) == set(want)
     for seq, w in want.items():
@@ -128,3 +126,10 @@ def test_very_large_positions(spark):
     df = spark.createDataFrame([(seq << 57, *rest) for seq, *rest in SAMPLE], SCHEMA)
     top = [r["user_name"] for r in running.running_top_user(df).orderBy("seq").collect()]
     assert top == ["bo", "bo", "bo", "bo", "ida", "ida", "bo", "bo"]
+
+
+def test_every_large_key_is_cut(spark):
+    clicks = spark.range(12_000).selectExpr("id as seq", "concat('u', id % 2000) as user_name")
+    views = running.running_page_views(clicks, rows_per_block=2)
+    assert views.where("page_views != seq div 2000 + 1").count() == 0
+    assert views.count() == 12_000

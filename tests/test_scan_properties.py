@@ -4,21 +4,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rill.operators import running
-from rill.operators.scan import SplitPolicy
 
 USERS = st.sampled_from(["u", "U", "u ", "v", None])
 ROWS = st.lists(st.tuples(USERS, st.one_of(st.none(), st.integers(-5, 5))), min_size=0, max_size=40)
 
 
 @settings(max_examples=8, deadline=None)
-@given(rows=ROWS, rows_per_block=st.integers(1, 6), budget=st.integers(1, 8), gaps=st.integers(1, 3))
-def test_top_user_and_min_by(spark, rows, rows_per_block, budget, gaps):
+@given(rows=ROWS, rows_per_block=st.integers(1, 6), gaps=st.integers(1, 3))
+def test_top_user_and_min_by(spark, rows, rows_per_block, gaps):
     data = [(i * gaps, u, f"/{i}", t) for i, (u, t) in enumerate(rows)]
     df = spark.createDataFrame(data, "seq bigint, user_name string, url string, ts_ms bigint")
-    policy = SplitPolicy(rows_per_block=rows_per_block, max_hot_keys=2, block_budget=budget)
     top = {r["seq"]: (r["user_name"], r["page_views"])
-           for r in running.running_top_user(df, policy=policy, max_blocks=budget).collect()}
-    minby = {r["seq"]: r["best_seq"] for r in running.running_extreme_click(df, "min", policy=policy).collect()}
+           for r in running.running_top_user(df, rows_per_block=rows_per_block).collect()}
+    minby = {r["seq"]: r["best_seq"] for r in running.running_extreme_click(df, "min", rows_per_block=rows_per_block).collect()}
     counts, best, best_min = {}, None, {}
     for seq, user, _, ts in data:
         counts[user] = counts.get(user, 0) + 1

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from rill.operators import sharding
-from rill.operators.scan import SplitPolicy
 from rill.plans import clicks
 from tests.conftest import data_root
 
@@ -29,7 +28,7 @@ def test_round_robin_and_rescale_small(spark):
     df = spark.createDataFrame([(i * 3, r) for i, r in enumerate([0, 1, 0, 1, 0, 1, 0, 1])], "seq long, reader int")
     rr = {r["seq"]: r["shard"] for r in sharding.shard_round_robin(df, 4).collect()}
     assert [rr[i * 3] for i in range(8)] == [0, 1, 2, 3, 0, 1, 2, 3]
-    rs = sharding.shard_rescale(df, 2, "reader", 2, policy=SplitPolicy(rows_per_block=1, max_hot_keys=2, block_budget=4))
+    rs = sharding.shard_rescale(df, 2, "reader", 2, rows_per_block=1)
     got = {r["seq"]: r["shard"] for r in rs.collect()}
     assert [got[i * 3] for i in range(8)] == [0, 2, 1, 3, 0, 2, 1, 3]
 

@@ -6,7 +6,6 @@ import uuid
 import pytest
 
 from rill.operators import lateness, running
-from rill.operators.scan import SplitPolicy
 from rill.plans import reference_sql
 from rill.session import run_dir
 from rill.sources.clicklog import click_stream, seq_bounds
@@ -99,8 +98,7 @@ def test_running_word_counts_resume(spark, tmp_path, rows_per_block):
         p = folder / f"f{i}.txt"
         p.write_text(t, encoding="utf-8")
         os.utime(p, (1000 + i, 1000 + i))
-    policy = SplitPolicy(rows_per_block=rows_per_block, max_hot_keys=2, block_budget=4)
-    job = words.RunningWordCounts(spark, run_dir(spark, "words"), policy)
+    job = words.RunningWordCounts(spark, run_dir(spark, "words"), rows_per_block)
     q = job.start(stream_text_folder(spark, str(folder), 1), {"processingTime": "0 seconds"})
     while q.lastProgress is None or q.lastProgress["batchId"] < 1:
         q.awaitTermination(0.1)
@@ -121,13 +119,13 @@ def test_running_word_counts_resume(spark, tmp_path, rows_per_block):
 @pytest.mark.parametrize(
     "name,factory",
     [
-        ("running_page_views", lambda s, r, p: clicks.RunningPageViews(s, r, policy=p)),
-        ("keyed_running_ts_summary", lambda s, r, p: clicks.RunningTsSummary(s, r, policy=p)),
+        ("running_page_views", lambda s, r, n: clicks.RunningPageViews(s, r, rows_per_block=n)),
+        ("keyed_running_ts_summary", lambda s, r, n: clicks.RunningTsSummary(s, r, rows_per_block=n)),
     ],
 )
 def test_hot_keys_split_across_restarts(spark, small, name, factory):
     # Small blocks make the busiest users hot in every micro-batch, so carried totals
     # meet split keys.
-    policy = SplitPolicy(rows_per_block=40, max_hot_keys=3, block_budget=12)
-    job = _legs(spark, small, factory(spark, run_dir(spark, f"hot-{name}"), policy), _cuts(small))
+    rows_per_block = 40
+    job = _legs(spark, small, factory(spark, run_dir(spark, f"hot-{name}"), rows_per_block), _cuts(small))
     assert_same(job.result(), small, reference_sql(name))
