@@ -21,20 +21,22 @@ def _first_value(order: str, field: str) -> Column:
     return F.struct(F.col(order).alias("o"), F.col(field).alias("v"))
 
 
-def _latest_click(ts: str, order: str, url: str) -> Column:
-    """Orderable struct whose maximum is the click with the largest ts, earliest on ties."""
+def latest_click(ts: str, order: str, *fields: str) -> Column:
+    """Orderable struct whose maximum is the click with the largest ts, earliest on ties.
+
+    It holds the time ``t``, the place in ``order`` ``o`` and, if one is given, a field ``v``.
+    """
+    values = [F.col(f).alias("v") for f in fields]
     return F.when(
         F.col(ts).isNotNull(),
-        F.struct(F.col(ts).alias("t"), (-F.col(order)).alias("neg"), F.col(order).alias("o"), F.col(url).alias("v")),
+        F.struct(F.col(ts).alias("t"), (-F.col(order)).alias("neg"), F.col(order).alias("o"), *values),
     )
 
 
-def _earliest_click(ts: str, order: str, url: str) -> Column:
+def earliest_click(ts: str, order: str, *fields: str) -> Column:
     """Orderable struct whose minimum is the click with the smallest ts, earliest on ties."""
-    return F.when(
-        F.col(ts).isNotNull(),
-        F.struct(F.col(ts).alias("t"), F.col(order).alias("o"), F.col(url).alias("v")),
-    )
+    values = [F.col(f).alias("v") for f in fields]
+    return F.when(F.col(ts).isNotNull(), F.struct(F.col(ts).alias("t"), F.col(order).alias("o"), *values))
 
 
 def _exact_sum_input(ts: str) -> Column:
@@ -100,9 +102,9 @@ def running_extreme_click(
     ``(seq, user_name, best_seq, best_url, best_ts_ms)``, null until a click qualifies.
     """
     if how == "max":
-        agg = Running("__best", _latest_click(field, order, url), "max")
+        agg = Running("__best", latest_click(field, order, url), "max")
     elif how == "min":
-        agg = Running("__best", _earliest_click(field, order, url), "min")
+        agg = Running("__best", earliest_click(field, order, url), "min")
     else:
         raise ValueError("how must be 'max' or 'min'")
     out = keyed_running(clicks.select(order, key, url, field), [key], [order], [agg], rows_per_block=rows_per_block)
@@ -118,12 +120,12 @@ def running_extreme_click(
 def ts_summary_aggregates(field: str = "ts_ms", order: str = "seq", url: str = "url") -> list[Running]:
     """The five aggregates of a per-user timestamp summary, as one shared fold."""
     return [
-        Running("__first", _first_value(order, url), "min"),
+        Running("__first_click", _first_value(order, url), "min"),
         Running("min_ts", F.col(field), "min"),
         Running("max_ts", F.col(field), "max"),
         Running("sum_ts", _exact_sum_input(field), "sum"),
-        Running("__maxby", _latest_click(field, order, url), "max"),
-        Running("__minby", _earliest_click(field, order, url), "min"),
+        Running("__maxby", latest_click(field, order), "max"),
+        Running("__minby", earliest_click(field, order), "min"),
     ]
 
 
@@ -131,7 +133,7 @@ def ts_summary_columns(order: str = "seq", key: str = "user_name") -> list[Colum
     return [
         F.col(order),
         F.col(key),
-        F.col("__first.v").alias("first_url"),
+        F.col("__first_click.v").alias("first_url"),
         F.col("min_ts"),
         F.col("max_ts"),
         F.col("sum_ts"),
@@ -234,9 +236,9 @@ def extreme_click_by_user(
     nulls. Returns ``(user_name, seq, url, ts_ms)``.
     """
     if how == "max":
-        best = F.max(_latest_click(field, order, url))
+        best = F.max(latest_click(field, order, url))
     elif how == "min":
-        best = F.min(_earliest_click(field, order, url))
+        best = F.min(earliest_click(field, order, url))
     else:
         raise ValueError("how must be 'max' or 'min'")
     return clicks.groupBy(key).agg(best.alias("b")).select(

@@ -69,19 +69,24 @@ def running_reduce(
     fn: Callable[[dict, dict], dict],
     schema: str,
     partitions: int | None = None,
+    carry: DataFrame | None = None,
 ) -> DataFrame:
     """Fold ``fn(accumulator, row) -> accumulator`` over each key's rows in ``order``.
 
     The first row of a key (as a dict of ``schema``'s fields) is its seed; every
     accumulator is emitted, one output row per input row, in ``schema``. Rows are
     hash-partitioned by key and sorted by (key, order) within partitions, then folded
-    over Arrow batches with only the current accumulator in memory.
+    over Arrow batches with only the current accumulator in memory. ``carry`` holds, in
+    ``schema``, the accumulators that earlier input left, at most one per key.
     """
     ship_package(df.sparkSession)
     target = _arrow_schema(df, schema)
     names = target.names
+    df = df.withColumn("__is_row", F.lit(True))
+    if carry is not None:
+        df = df.unionByName(carry.withColumn("__is_row", F.lit(False)), allowMissingColumns=True)
     shuffled = df.repartition(partitions, key) if partitions else df.repartition(key)
-    ordered = shuffled.sortWithinPartitions(F.col(key).asc_nulls_first(), F.col(order).asc())
+    ordered = shuffled.sortWithinPartitions(F.col(key).asc_nulls_first(), "__is_row", F.col(order).asc())
 
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -90,13 +95,14 @@ def running_reduce(
         for batch in batches:
             out = []
             for rec in batch.to_pylist():
-                k = rec[key]
+                k, is_row = rec[key], rec.pop("__is_row")
                 if not started or k != current:
                     acc = {n: rec.get(n) for n in names}
                 else:
                     acc = fn(acc, rec)
                 started, current = True, k
-                out.append(acc)
+                if is_row:
+                    out.append(acc)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([a.get(n) for a in out], f.type) for n, f in zip(names, target)], schema=target
             )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.operators import lateness, running, sharding, transforms
+from rill.operators.visits import user_visits
 from rill.sources.tables import read_clicks
 
 CLICK_COLUMNS = ["seq", "user_name", "url", "ts_ms"]
@@ -174,3 +175,8 @@ def running_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_top_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each click: the most active user so far and its click count."""
     return running.running_top_user(read_clicks(spark, data_dir))
+
+
+def user_sessions(spark: SparkSession, data_dir: str, pause_ms: int = 1_800_000) -> DataFrame:
+    """Each user's visits, split where more than ``pause_ms`` pass without a click."""
+    return user_visits(read_clicks(spark, data_dir), pause_ms)

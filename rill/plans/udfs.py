@@ -14,14 +14,22 @@ from rill.operators import udf
 from rill.sources.tables import read_clicks
 
 
-def _add_views(acc: dict, row: dict) -> dict:
+VIEWS_SCHEMA = "seq bigint, user_name string, page_views bigint"
+
+
+def view_pairs(clicks: DataFrame) -> DataFrame:
+    """Each click as one view of its user."""
+    return clicks.select("seq", "user_name", F.lit(1).cast("long").alias("page_views"))
+
+
+def add_views(acc: dict, row: dict) -> dict:
+    """Keep the name, add the numbers."""
     return {"seq": row["seq"], "user_name": acc["user_name"], "page_views": acc["page_views"] + row["page_views"]}
 
 
 def reduce_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user after each click, the clicks so far, as a fold of ``(user, 1)`` pairs."""
-    pairs = read_clicks(spark, data_dir).select("seq", "user_name", F.lit(1).cast("long").alias("page_views"))
-    return udf.running_reduce(pairs, "user_name", "seq", _add_views, "seq long, user_name string, page_views long")
+    return udf.running_reduce(view_pairs(read_clicks(spark, data_dir)), "user_name", "seq", add_views, VIEWS_SCHEMA)
 
 
 def _url_of(url: pd.Series) -> pd.Series:

@@ -3,8 +3,8 @@
 Analytic windows are not allowed on streams and one-output-per-record cannot come from
 update-mode aggregation, so each job runs the batch operators of
 :mod:`rill.operators` inside ``foreachBatch``. The state a batch leaves for the next
-(per-user totals, the leader, the running maximum) is a :class:`CarryTable` versioned
-by batch id, so a replayed batch reproduces its rows exactly and hot users are split
+(per-user totals, the leader, the running maximum) is kept in tables versioned by batch
+id, so a replayed batch reproduces its rows exactly and hot users are split
 across tasks exactly as in batch.
 
 Input requirement: within a key, ``seq`` rises from one micro-batch to the next (a job
@@ -21,18 +21,24 @@ Every job object has ``start(stream_df, trigger)`` returning the ``StreamingQuer
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rill.operators import lateness
 from rill.operators.running import (
+    earliest_click,
+    latest_click,
     leader_so_far,
-    running_page_views,
     ts_summary_aggregates,
     ts_summary_columns,
 )
-from rill.operators.scan import ROWS_PER_BLOCK, extent_of, keyed_running
+from rill.operators.scan import ROWS_PER_BLOCK, Running, count_so_far, extent_of, keyed_running
+from rill.operators.udf import running_reduce
+from rill.sources.tables import CLICKS_SCHEMA
 from rill.streaming.state import BatchOutputTable, CarryTable, VersionedTable
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -46,16 +52,22 @@ class _ForeachBatchJob:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.output = BatchOutputTable(spark, f"{self.root}/output")
+        self._held: list[DataFrame] = []
+
+    def hold(self, df: DataFrame) -> DataFrame:
+        """``df``, kept by Spark until the batch is done."""
+        self._held.append(df.persist())
+        return df
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
     def _run_batch(self, batch_df: DataFrame, batch_id: int) -> None:
-        batch = batch_df.persist()
         try:
-            self.process(batch, batch_id)
+            self.process(self.hold(batch_df), batch_id)
         finally:
-            batch.unpersist()
+            while self._held:
+                self._held.pop().unpersist()
 
     def start(self, stream: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         return (
@@ -69,16 +81,6 @@ class _ForeachBatchJob:
         return self.output.read(self.output_schema)
 
 
-def _check_order(batch: DataFrame, carry: DataFrame, key: str, order: str) -> None:
-    """Fail if a key's smallest seq in this batch is not above its last carried seq."""
-    firsts = batch.groupBy(key).agg(F.min(order).alias("__first"))
-    bad = firsts.join(carry.select(key, "last_seq"), firsts[key].eqNullSafe(carry[key]), "inner").where(
-        F.col("__first") <= F.col("last_seq")
-    )
-    if bad.take(1):
-        raise ValueError(f"{order} went backwards between micro-batches for some {key}")
-
-
 class AppendRows(_ForeachBatchJob):
     """Every row of the stream, appended exactly once per batch id (replays overwrite)."""
 
@@ -90,39 +92,63 @@ class AppendRows(_ForeachBatchJob):
         self.output.write(batch_id, batch)
 
 
-class RunningPageViews(_ForeachBatchJob):
-    """``(seq, user_name, page_views)`` for every click, across micro-batches and restarts."""
+class RunningFolds(_ForeachBatchJob):
+    """Running aggregates per user, one row for every click, across micro-batches and restarts.
 
-    output_schema = "seq bigint, user_name string, page_views bigint"
+    Subclasses name the aggregates, the columns made from them, and the schema of the totals
+    that each batch leaves for the next. Only the totals of users seen in a batch are written.
+    """
+
+    totals_schema = ""
 
     def __init__(self, spark: SparkSession, root: str, key: str = "user_name", order: str = "seq",
                  rows_per_block: int = ROWS_PER_BLOCK):
         super().__init__(spark, root)
         self.key, self.order, self.rows_per_block = key, order, rows_per_block
-        self.counts = CarryTable(spark, f"{self.root}/carry", f"{key} string, page_views bigint, last_seq bigint")
+        self.totals = VersionedTable(
+            spark, f"{self.root}/totals", [key], f"{key} string, {self.totals_schema}, last_seq bigint"
+        )
 
-    def counted(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Running counts of the batch, and the new per-key totals written as carry."""
-        k, o = self.key, self.order
-        clicks = batch.select(o, k)
-        prev = self.counts.before(batch_id)
-        if prev is not None:
-            _check_order(clicks, prev, k, o)
-        rows = running_page_views(
-            clicks, k, o, carry=None if prev is None else prev.select(k, "page_views"), rows_per_block=self.rows_per_block
+    def aggregates(self) -> list[Running]:
+        raise NotImplementedError
+
+    def result_columns(self) -> list:
+        raise NotImplementedError
+
+    def folded(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch with its running aggregates; writes the new totals of its users."""
+        k, o, aggs = self.key, self.order, self.aggregates()
+        folds = {"min": F.min, "max": F.max, "sum": F.sum}
+        seen = batch.groupBy(k).agg(
+            *[folds[a.how](a.value).alias(a.name) for a in aggs], F.min(o).alias("__first"), F.max(o).alias("last_seq")
+        )
+        earlier = self.totals.read(before=batch_id)
+        firsts = seen.select(F.col(k).alias("__k"), "__first")
+        carry = self.hold(earlier.join(firsts, F.col(k).eqNullSafe(F.col("__k")), "left_semi"))
+        back = carry.join(firsts, F.col(k).eqNullSafe(F.col("__k")))
+        if back.where("__first <= last_seq").take(1):
+            raise ValueError(f"{o} went backwards between micro-batches for some {k}")
+        totals = carry.unionByName(seen.drop("__first")).groupBy(k).agg(
+            *[folds[a.how](a.name).alias(a.name) for a in aggs], F.max("last_seq").alias("last_seq")
         )
-        totals = clicks.groupBy(k).agg(F.count(F.lit(1)).alias("page_views"), F.max(o).alias("last_seq"))
-        if prev is not None:
-            totals = prev.unionByName(totals).groupBy(k).agg(
-                F.sum("page_views").alias("page_views"), F.max("last_seq").alias("last_seq")
-            )
-        self._new_counts = totals
-        return rows
+        self.totals.upsert(batch_id, totals)
+        return keyed_running(batch, [k], [o], aggs, carry=carry, rows_per_block=self.rows_per_block)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.counted(batch, batch_id)
-        self.output.write(batch_id, rows)
-        self.counts.write(batch_id, self._new_counts)
+        self.output.write(batch_id, self.folded(batch, batch_id).select(*self.result_columns()))
+
+
+class RunningPageViews(RunningFolds):
+    """``(seq, user_name, page_views)`` for every click, across micro-batches and restarts."""
+
+    output_schema = "seq bigint, user_name string, page_views bigint"
+    totals_schema = "page_views bigint"
+
+    def aggregates(self):
+        return [count_so_far("page_views")]
+
+    def result_columns(self):
+        return [self.order, self.key, "page_views"]
 
 
 class RunningTopUser(RunningPageViews):
@@ -135,56 +161,146 @@ class RunningTopUser(RunningPageViews):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         k, o = self.key, self.order
-        views = self.counted(batch, batch_id)
+        views = self.folded(batch.select(o, k), batch_id)
         prev = self.leader.before(batch_id)
         carry = None if prev is None else prev.select("lead").scalar()
-        rows = leader_so_far(views, k, o, "page_views", carry=carry, rows_per_block=self.rows_per_block, extent=extent_of(batch, o))
-        self.output.write(batch_id, rows)
-        # The leader after the batch is the key with the largest (total, last seq).
-        best = self._new_counts.agg(
-            F.max(F.struct(F.col("page_views").alias("n"), F.col("last_seq").alias("o"), F.col(k).alias("k")))
-            .alias("lead")
+        rows = leader_so_far(
+            views, k, o, "page_views", carry=carry, rows_per_block=self.rows_per_block, extent=extent_of(batch, o)
         )
-        self.leader.write(batch_id, best)
-        self.counts.write(batch_id, self._new_counts)
+        self.output.write(batch_id, rows)
+        # The leader is the user with the largest (total, last seq); totals only grow.
+        best = F.struct(F.col("page_views").alias("n"), F.col("last_seq").alias("o"), F.col(k).alias("k"))
+        self.leader.write(batch_id, self.totals.read(before=batch_id + 1).agg(F.max(best).alias("lead")))
 
 
-class RunningTsSummary(_ForeachBatchJob):
+class RunningTsSummary(RunningFolds):
     """Per click: the user's first URL, running min/max/exact sum of time and extreme clicks."""
 
     output_schema = (
         "seq bigint, user_name string, first_url string, min_ts bigint, max_ts bigint, "
         "sum_ts decimal(38,0), max_by_seq bigint, min_by_seq bigint"
     )
-    carry_schema = (
-        "user_name string, __first struct<o:bigint,v:string>, min_ts bigint, max_ts bigint, "
-        "sum_ts decimal(38,0), __maxby struct<t:bigint,neg:bigint,o:bigint,v:string>, "
-        "__minby struct<t:bigint,o:bigint,v:string>, last_seq bigint"
+    totals_schema = (
+        "__first_click struct<o:bigint,v:string>, min_ts bigint, max_ts bigint, sum_ts decimal(38,0), "
+        "__maxby struct<t:bigint,neg:bigint,o:bigint>, __minby struct<t:bigint,o:bigint>"
+    )
+
+    def aggregates(self):
+        return ts_summary_aggregates(order=self.order)
+
+    def result_columns(self):
+        return ts_summary_columns(self.order, self.key)
+
+
+class RunningExtremeClicks(RunningFolds):
+    """After every click, the user's whole latest and whole earliest click by event time so far."""
+
+    output_schema = (
+        "seq bigint, user_name string, latest_seq bigint, latest_url string, latest_ts_ms bigint, "
+        "earliest_seq bigint, earliest_url string, earliest_ts_ms bigint"
+    )
+    totals_schema = (
+        "__latest struct<t:bigint,neg:bigint,o:bigint,v:string>, __earliest struct<t:bigint,o:bigint,v:string>"
     )
 
-    def __init__(self, spark: SparkSession, root: str, rows_per_block: int = ROWS_PER_BLOCK):
+    def aggregates(self):
+        return [
+            Running("__latest", latest_click("ts_ms", self.order, "url"), "max"),
+            Running("__earliest", earliest_click("ts_ms", self.order, "url"), "min"),
+        ]
+
+    def result_columns(self):
+        return [self.order, self.key] + [
+            F.col(f"__{end}.{field}").alias(f"{end}_{name}")
+            for end in ("latest", "earliest")
+            for field, name in (("o", "seq"), ("v", "url"), ("t", "ts_ms"))
+        ]
+
+
+class RunningReduce(_ForeachBatchJob):
+    """A user function folded over each user's rows, one result per click, across batches.
+
+    ``pairs`` turns clicks into the rows to fold, in ``schema``; ``fn(accumulator, row)``
+    returns the next accumulator, which keeps the row's ``seq``. The last accumulator of each
+    user is kept between batches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fn: Callable[[dict, dict], dict],
+                 pairs: Callable[[DataFrame], DataFrame], schema: str, key: str = "user_name", order: str = "seq"):
         super().__init__(spark, root)
-        self.rows_per_block = rows_per_block
-        self.totals = CarryTable(spark, f"{self.root}/carry", self.carry_schema)
+        self.fn, self.pairs, self.output_schema, self.key, self.order = fn, pairs, schema, key, order
+        self.accumulators = VersionedTable(spark, f"{self.root}/accumulators", [key], schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        k, o = "user_name", "seq"
-        clicks = batch.select(o, k, "url", "ts_ms")
-        aggs = ts_summary_aggregates()
-        prev = self.totals.before(batch_id)
-        if prev is not None:
-            _check_order(clicks, prev, k, o)
-        rows = keyed_running(clicks, [k], [o], aggs, carry=prev, rows_per_block=self.rows_per_block)
-        self.output.write(batch_id, rows.select(*ts_summary_columns(o, k)))
-        folds = {"min": F.min, "max": F.max, "sum": F.sum}
-        totals = clicks.groupBy(k).agg(
-            *[folds[a.how](a.value).alias(a.name) for a in aggs], F.max(o).alias("last_seq")
+        rows = self.pairs(batch)
+        earlier = self.accumulators.read(before=batch_id)
+        users = rows.select(F.col(self.key).alias("__k"))
+        carry = earlier.join(users, F.col(self.key).eqNullSafe(F.col("__k")), "left_semi")
+        self.output.write(batch_id, running_reduce(rows, self.key, self.order, self.fn, self.output_schema, carry=carry))
+        done = self.output.read(self.output_schema, batch_id, batch_id + 1)
+        last = done.groupBy(F.col(self.key).alias("__k")).agg(F.max_by(F.struct(*done.columns), self.order).alias("__last"))
+        self.accumulators.upsert(batch_id, last.select("__last.*"))
+
+
+class CleanClicks(_ForeachBatchJob):
+    """Clicks without re-deliveries: of equal user, URL and time, only the first to arrive.
+
+    A click without a time is always kept. A batch is compared with what earlier batches
+    kept in its own range of event times, so older files are skipped by their statistics.
+    """
+
+    output_schema = CLICKS_SCHEMA
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        same = ["user_name", "url", "ts_ms"]
+        rest = [c for c in batch.columns if c not in same]
+        timed = batch.where("ts_ms is not null").groupBy(*same).agg(F.min(F.struct(*rest)).alias("__first"))
+        timed = timed.select(*same, "__first.*").select(*batch.columns)
+        span = batch.agg(F.min("ts_ms"), F.max("ts_ms")).first()
+        if span[0] is not None:
+            kept = self.output.read(self.output_schema, before=batch_id).where(F.col("ts_ms").between(*span))
+            kept = kept.select(*[F.col(c).alias(f"__{c}") for c in same])
+            again = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in same])
+            timed = timed.join(kept, again, "left_anti")
+        self.output.write(batch_id, timed.unionByName(batch.where("ts_ms is null")))
+
+
+def page_of(click_url: Column) -> Column:
+    """The URL before its first question mark."""
+    return F.substring_index(click_url, "?", 1)
+
+
+class HourlyPageViews(_ForeachBatchJob):
+    """Views per page and event-time hour, in time or late for the watermark.
+
+    A click is late if its hour ended at or before the watermark: the largest time of all
+    earlier clicks, less ``delay_ms`` and one. ``page`` is a column made from the click. Each
+    batch appends the counts that it adds, and the result sums them.
+    """
+
+    output_schema = "page string, hour_start_ms bigint, on_time_views bigint, late_views bigint"
+
+    def __init__(self, spark: SparkSession, root: str, page: Column | None = None, delay_ms: int = 5000):
+        super().__init__(spark, root)
+        self.page, self.delay_ms = page if page is not None else page_of(F.col("url")), delay_ms
+        self.high = CarryTable(spark, f"{self.root}/carry", "m bigint")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        prev = self.high.before(batch_id)
+        carry = None if prev is None else prev.select("m").scalar()
+        hour = F.col("ts_ms") - F.pmod("ts_ms", F.lit(3_600_000))
+        clicks = batch.select("seq", "ts_ms", self.page.alias("page"), hour.alias("hour_start_ms"))
+        seen = lateness.earlier_max(clicks, F.col("ts_ms"), "__max", carry=carry).where("ts_ms is not null")
+        late = F.coalesce(F.col("hour_start_ms") + 3_599_999 <= F.col("__max") - (self.delay_ms + 1), F.lit(False))
+        counts = seen.groupBy("page", "hour_start_ms").agg(F.count_if(~late).alias("on_time_views"), F.count_if(late).alias("late_views"))
+        self.output.write(batch_id, counts)
+        high = clicks.agg(F.max("ts_ms").alias("m"))
+        self.high.write(batch_id, high if carry is None else high.select(F.greatest("m", carry).alias("m")))
+
+    def result(self) -> DataFrame:
+        return super().result().groupBy("page", "hour_start_ms").agg(
+            F.sum("on_time_views").alias("on_time_views"), F.sum("late_views").alias("late_views")
         )
-        if prev is not None:
-            totals = prev.unionByName(totals).groupBy(k).agg(
-                *[folds[a.how](a.name).alias(a.name) for a in aggs], F.max("last_seq").alias("last_seq")
-            )
-        self.totals.write(batch_id, totals)
 
 
 class LatenessAudit(_ForeachBatchJob):

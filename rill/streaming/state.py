@@ -19,7 +19,6 @@ or an object store.
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,35 +79,44 @@ class BatchOutputTable:
     def write(self, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(_batch_path(self.root, batch_id))
 
-    def read(self, schema: str) -> DataFrame:
-        """Every committed batch's rows."""
-        batches = committed_batches(self.spark, self.root)
+    def read(self, schema: str, since: int = 0, before: int = 1 << 62) -> DataFrame:
+        """The rows of every committed batch (from ``since`` on, and before ``before``)."""
+        batches = [b for b in committed_batches(self.spark, self.root) if since <= b < before]
         if not batches:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[_batch_path(self.root, b) for b in batches])
 
 
 class VersionedTable:
-    """A keyed table upserted once per batch: version ``b`` = version before ``b``
-    without the changed keys, plus the changed rows. Keys match null-safely."""
+    """A keyed table to which every batch writes only the rows that changed.
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str):
-        self.spark, self.root, self.keys, self.schema = spark, root, keys, schema
-        self._carry = CarryTable(spark, root, schema)
+    Reading takes the newest row of each key (null keys match each other). Every
+    ``compact_every`` batches the whole table is written once, so that a read never looks
+    at more than that many batches of changes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str, compact_every: int = 32):
+        self.spark, self.keys, self.schema, self.compact_every = spark, keys, schema, compact_every
+        self.columns = spark.createDataFrame([], schema).columns
+        self._changes = BatchOutputTable(spark, f"{root}/changes")
+        self._whole = BatchOutputTable(spark, f"{root}/whole")
 
     def upsert(self, batch_id: int, changes: DataFrame) -> None:
-        base = self._carry.before(batch_id)
-        changes = changes.select(*[F.col(c) for c in self._columns()])
-        if base is None:
-            merged = changes
-        else:
-            cond = reduce(lambda a, b: a & b, [base[k].eqNullSafe(changes[k]) for k in self.keys])
-            merged = base.join(changes, cond, "left_anti").unionByName(changes)
-        self._carry.write(batch_id, merged)
-
-    def _columns(self) -> list[str]:
-        return [part.strip().split()[0] for part in self.schema.split(",")]
-
-    def read(self) -> DataFrame:
-        latest = self._carry.latest()
-        return latest if latest is not None else self.spark.createDataFrame([], self.schema)
+        self._changes.write(batch_id, changes.select(*self.columns, F.lit(batch_id).cast("long").alias("__batch")))
+        if batch_id % self.compact_every == self.compact_every - 1:
+            self._whole.write(batch_id, self._newest(batch_id + 1))
+
+    def _newest(self, before: int) -> DataFrame:
+        schema = f"{self.schema}, __batch bigint"
+        whole = [b for b in committed_batches(self.spark, self._whole.root) if b < before - 1]
+        since = whole[-1] if whole else -1
+        rows = self._changes.read(schema, since + 1, before)
+        if whole:
+            rows = rows.unionByName(self._whole.read(schema, since, since + 1))
+        rest = [c for c in self.columns if c not in self.keys] + ["__batch"]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), "__batch").alias("__row"))
+        return newest.select(*self.keys, "__row.*").select(*self.columns, "__batch")
+
+    def read(self, before: int = 1 << 62) -> DataFrame:
+        """The table as the batches before ``before`` left it."""
+        return self._newest(before).drop("__batch")

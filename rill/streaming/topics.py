@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rill.functions.messages import click_fields, quarantine_reason, utf8_text
+from rill.sinks.delivery import deliver, store_content
 from rill.streaming.clicks import AVAILABLE_NOW, PageViewTotals, _ForeachBatchJob
-from rill.streaming.state import BatchOutputTable
+from rill.streaming.state import BatchOutputTable, VersionedTable
 
 MESSAGE_TEXT_SCHEMA = "topic string, partition int, offset bigint, msg_ts timestamp, value_text string"
 CLICK_SCHEMA = (
@@ -80,3 +81,34 @@ class TopicPageViews(PageViewTotals):
 
     def start(self, stream: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         return super().start(parse_clicks(stream), trigger or AVAILABLE_NOW)
+
+
+class LatestUrlFromTopics(ClickIngest):
+    """Each user's last-arriving URL kept up to date in a key-value hash.
+
+    Messages arrive in order of broker time, then topic, partition and offset. The place of
+    the last message of each user is kept, so an older one never replaces a newer one.
+    Invalid messages go to the quarantine.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, factory, hash_key: str = "last_url"):
+        super().__init__(spark, root)
+        self.factory, self.hash_key = factory, hash_key
+        self.newest = VersionedTable(
+            spark, f"{self.root}/newest", ["field"],
+            "field string, at struct<msg_ts:timestamp,topic:string,partition:int,offset:bigint>, value string",
+        )
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.rejects.write(batch_id, quarantine(batch))
+        at = F.struct("msg_ts", "topic", "partition", "offset")
+        clicks = parse_clicks(batch).groupBy(F.col("user_name").alias("field"))
+        latest = clicks.agg(F.max(at).alias("at"), F.max_by("url", at).alias("value"))
+        earlier = self.newest.read(before=batch_id).select("field", F.col("at").alias("__at"))
+        changed = self.hold(latest.join(earlier, "field", "left").where("__at is null or at > __at").drop("__at"))
+        self.newest.upsert(batch_id, changed)
+        rows = changed.select(F.lit(self.hash_key).alias("hash_key"), "field", "value")
+        deliver(rows, self.factory, f"{batch_id + 1:020d}")
+
+    def result(self) -> DataFrame | None:
+        return store_content(self.spark, self.factory, "hash_key string, field string, value string", ["hash_key", "field"])
