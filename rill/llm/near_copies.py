@@ -14,11 +14,11 @@ Bands of bins bring candidates together, and every candidate is confirmed on the
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rill.llm.components import connected_components
@@ -26,6 +26,7 @@ from rill.llm.words import mix, sequence_hashes, word_hashes
 from rill.session import materialize, prepare_workers
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
+_BITS = 4  # bits of each bin that are compared before the full sets
 
 
 def shingle_set(text: bytes | None, k: int) -> np.ndarray:
@@ -38,7 +39,7 @@ def shingle_set(text: bytes | None, k: int) -> np.ndarray:
 
 
 def sketch(shingles: np.ndarray, bins: int) -> np.ndarray:
-    """The smallest value of each of ``bins`` bins; ``bins`` is a power of two below 4,096."""
+    """The smallest value of each of ``bins`` bins; ``bins`` is a power of two from 64 to 2,048."""
     out = np.full(bins, _EMPTY)
     low = np.uint64(51)  # a value is the round (13 bits), then the fraction
     step = max(1, 8 * bins // len(shingles))
@@ -61,6 +62,28 @@ def band_keys(sketched: np.ndarray, rows: int) -> np.ndarray:
     return out
 
 
+def low_bits(sketched: np.ndarray) -> np.ndarray:
+    """The lowest bits of every bin: 64 bins to a number, first all lowest bits, then the next."""
+    planes = [np.packbits((sketched >> np.uint64(j) & np.uint64(1)).astype(np.uint8)) for j in range(_BITS)]
+    return np.concatenate(planes).view(np.int64)
+
+
+def _may_be_alike(a: str, b: str, similarity: float, bins: int) -> Column:
+    """Whether two sketches, given by their low bits, differ in as few bins as similar sets do.
+
+    The number of differing bins of two sets at exactly ``similarity`` is binomial; the limit
+    lies 5.5 standard deviations above its mean, which fewer than one such pair in a million
+    exceeds.
+    """
+    words = bins // 64
+    different = [
+        reduce(Column.bitwiseOR, [F.col(a)[j * words + i].bitwiseXOR(F.col(b)[j * words + i]) for j in range(_BITS)])
+        for i in range(words)
+    ]
+    share = (1 - similarity) * (1 - 2**-_BITS)
+    return reduce(Column.__add__, map(F.bit_count, different)) <= bins * share + 5.5 * (bins * share * (1 - share)) ** 0.5
+
+
 def near_copy_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -79,8 +102,8 @@ def near_copy_groups(
 
     Documents with equal sets form one class and are handled once. In a bucket of
     candidates each class is compared with the one that meets most others; only classes that are
-    then still in different components are compared with each other, so a large group of
-    copies costs as many comparisons as it has members, and no link is left out.
+    then still in different components are compared with each other, first by their sketches
+    and then, if these allow a link, on the full sets.
 
     A document without words is linked with nothing. Documents without an id count as
     larger than all others; ``text_hash`` tells apart rows that share an id.
@@ -116,7 +139,7 @@ def near_copy_groups(
         source.join(owners, source.doc_id.eqNullSafe(owners.doc_id) & (source.text_hash == owners.text_hash))
         .select("class", "text")
         .dropDuplicates(["class"])
-        .mapInArrow(_set_maker(shingle), "class long, shingles binary"),
+        .mapInArrow(_set_maker(shingle, bins), "class long, shingles binary, low_bits array<long>"),
         "near_copies",
     )
 
@@ -131,14 +154,16 @@ def near_copy_groups(
     rooted = members.where("n > 2").join(roots, F.col("class") == F.col("node"), "left")
     rooted = rooted.select("band", "hub", "class", "size", F.coalesce("root", "class").alias("root"))
     split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    rooted = materialize(rooted.join(split.select("band"), "band"), "near_copies")
+    rooted = rooted.join(split.select("band"), "band").join(sets.select("class", "low_bits"), "class")
+    rooted = materialize(rooted, "near_copies")
     hub_roots = rooted.where("class = hub").select("band", F.col("root").alias("hub_root"))
     rest = rooted.where("class != hub").join(hub_roots, "band")
-    left = rest.where("root != hub_root").select("band", F.col("class").alias("a"), F.col("root").alias("a_root"), F.col("size").alias("a_size"))
-    right = rest.select("band", F.col("class").alias("b"), F.col("root").alias("b_root"), F.col("size").alias("b_size"), "hub_root")
+    left = rest.where("root != hub_root").select("band", F.col("class").alias("a"), F.col("root").alias("a_root"), F.col("size").alias("a_size"), F.col("low_bits").alias("a_bits"))
+    right = rest.select("band", F.col("class").alias("b"), F.col("root").alias("b_root"), F.col("size").alias("b_size"), F.col("low_bits").alias("b_bits"), "hub_root")
     between = (
         left.join(right, "band")
         .where("a_root != b_root and (b_root = hub_root or a < b) and " + alike.format("a_size", "b_size"))
+        .where(_may_be_alike("a_bits", "b_bits", similarity, bins))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
@@ -197,11 +222,16 @@ def _sketcher(shingle: int, bins: int, rows: int):
     return run
 
 
-def _set_maker(shingle: int):
+def _set_maker(shingle: int, bins: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(text.as_py(), shingle).tobytes() for text in batch.column("text")]
-            yield pa.record_batch([batch.column("class"), pa.array(sets, pa.binary())], names=["class", "shingles"])
+            sets = [shingle_set(text.as_py(), shingle) for text in batch.column("text")]
+            columns = [
+                batch.column("class"),
+                pa.array([s.tobytes() for s in sets], pa.binary()),
+                pa.array([low_bits(sketch(s, bins)) for s in sets], pa.list_(pa.int64())),
+            ]
+            yield pa.record_batch(columns, names=["class", "shingles", "low_bits"])
 
     return run
 
