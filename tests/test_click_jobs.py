@@ -34,6 +34,7 @@ JOBS = [
     "running_min_by_ts",
     "running_page_views",
     "running_top_user",
+    "user_sessions",
 ]
 
 

@@ -8,12 +8,15 @@ import types
 import pytest
 from pyspark.sql import functions as F
 
-from rill.plans.sinks import HASH_SCHEMA, embedded_database
+from rill.plans import reference_sql, sinks
+from rill.plans.sinks import HASH_SCHEMA, embedded_database, new_tag
 from rill.session import run_dir
 from rill.sinks import files, jdbc, shaping
 from rill.sinks.delivery import KafkaFactory, deliver
 from rill.sinks.folder_store import FolderStoreFactory, read_store
 
+from tests.compare import assert_same
+
 SCHEMA = "seq bigint, user_name string, url string, ts_ms bigint"
 
 # Made-up sample clicks for the sinks.
@@ -138,11 +141,38 @@ def test_carriage_return_stays_in_its_line(spark, tmp_path):
 def test_jdbc_append_and_exactly_once(spark, sink_clicks):
     url, props = embedded_database()
     rows = shaping.table_rows(sink_clicks)
-    jdbc.append(rows, url, "clicks", props)
+    for job, batch_id in [("a", 0), ("a", 0), ("a", 1), ("b", 0)]:
+        jdbc.append_once(rows, job, batch_id, url, "clicks", props)
+    back = jdbc.read(spark, url, "clicks", props)
+    assert back.columns == ["user", "url"]
+    assert back.count() == 33 and back.where("user is null").count() == 3
+
+
+def test_failed_table_write_is_repeated(spark, sink_clicks, monkeypatch):
+    url, props = embedded_database()
+    real, calls = jdbc.write, []
+
+    def fails_twice(df, url, table, *rest):
+        calls.append(table)
+        real(df, url, table, *rest)
+        if len(calls) < 3:
+            raise OSError("connection lost")
+
+    monkeypatch.setattr(jdbc, "write", fails_twice)
+    jdbc.append_once(shaping.table_rows(sink_clicks), "a", 0, url, "clicks", props)
     assert jdbc.read(spark, url, "clicks", props).count() == 11
-    url2, props2 = embedded_database()
-    for _ in range(2):
-        jdbc.append_once(rows, 0, url2, "clicks", ["user_name", "url"], props2)
-    jdbc.append_once(rows, 1, url2, "clicks", ["user_name", "url"], props2)
-    back = jdbc.read(spark, url2, "clicks", props2)
-    assert back.count() == 22 and back.where("user_name is null").count() == 2
+
+
+def test_result_comes_from_the_store_written(spark, small):
+    store = FolderStoreFactory(f"{run_dir(spark, 'own')}/store")
+    assert_same(sinks.custom_sink(spark, small, store), small, reference_sql("custom_sink"))
+    write_only = lambda tag, partition: store(tag, partition)
+    assert sinks.custom_sink(spark, small, write_only) is None
+
+
+def test_newer_delivery_wins_with_fewer_partitions(spark):
+    store = FolderStoreFactory(f"{run_dir(spark, 'newer')}/store")
+    for value, partitions in (("old", 9), ("new", 2)):
+        rows = spark.range(40).selectExpr("'h' as hash_key", "cast(id as string) as field", f"'{value}' as value")
+        deliver(rows.repartition(partitions), store, new_tag())
+    assert store.read(spark, HASH_SCHEMA, ["hash_key", "field"]).where("value = 'new'").count() == 40

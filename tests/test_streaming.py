@@ -10,7 +10,10 @@ from rill.plans import reference_sql
 from rill.session import run_dir
 from rill.sources.clicklog import click_stream, seq_bounds
 from rill.sources.tables import CLICKS_SCHEMA, read_clicks, table_path
+from rill.plans.udfs import VIEWS_SCHEMA, add_views, view_pairs
 from rill.streaming import clicks, words
+from rill.streaming.sinks import ClickRowStream
+from rill.streaming.state import VersionedTable
 from rill.sources.text_folder import stream_text_folder
 from tests.compare import assert_same, normalize
 
@@ -129,3 +132,29 @@ def test_hot_keys_split_across_restarts(spark, small, name, factory):
     rows_per_block = 40
     job = _legs(spark, small, factory(spark, run_dir(spark, f"hot-{name}"), rows_per_block), _cuts(small))
     assert_same(job.result(), small, reference_sql(name))
+
+
+@pytest.mark.parametrize(
+    "name,factory",
+    [
+        ("running_extreme_clicks_stream", clicks.RunningExtremeClicks),
+        ("running_reduce_stream", lambda s, r: clicks.RunningReduce(s, r, add_views, view_pairs, VIEWS_SCHEMA)),
+        ("clean_click_log", clicks.CleanClicks),
+        ("hourly_page_views", clicks.HourlyPageViews),
+        ("custom_sink", ClickRowStream),
+    ],
+)
+def test_more_streams_across_restarts(spark, small, name, factory):
+    job = _legs(spark, small, factory(spark, run_dir(spark, name)), _cuts(small))
+    assert_same(job.result(), small, reference_sql(name))
+
+
+def test_a_batch_writes_only_changed_rows(spark):
+    root = run_dir(spark, "changes")
+    table = VersionedTable(spark, root, ["k"], "k string, n bigint", compact_every=2)
+    for batch_id, rows in enumerate([[("a", 1), (None, 1)], [("b", 1)], [("a", 2)], [("a", 2), ("c", 9)]]):
+        for _ in range(2):  # every batch is replayed
+            table.upsert(batch_id, spark.createDataFrame(rows, table.schema))
+        assert spark.read.parquet(f"{root}/changes/batch={batch_id:020d}").count() == len(rows)
+    assert normalize(table.read().collect()) == normalize([("a", 2), (None, 1), ("b", 1), ("c", 9)])
+    assert normalize(table.read(before=2).collect()) == normalize([("a", 1), (None, 1), ("b", 1)])
