@@ -139,7 +139,7 @@ def near_copy_groups(
         source.join(owners, source.doc_id.eqNullSafe(owners.doc_id) & (source.text_hash == owners.text_hash))
         .select("class", "text")
         .dropDuplicates(["class"])
-        .mapInArrow(_set_maker(shingle, bins), "class long, shingles binary, low_bits array<long>"),
+        .mapInArrow(_set_maker(shingle, bins, rows), "class long, shingles binary, low_bits array<long>, bands array<long>"),
         "near_copies",
     )
 
@@ -154,18 +154,18 @@ def near_copy_groups(
     rooted = members.where("n > 2").join(roots, F.col("class") == F.col("node"), "left")
     rooted = rooted.select("band", "hub", "class", "size", F.coalesce("root", "class").alias("root"))
     split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    rooted = rooted.join(split.select("band"), "band").join(sets.select("class", "low_bits"), "class")
+    rooted = rooted.join(split.select("band"), "band").join(sets.select("class", "low_bits", "bands"), "class")
     rooted = materialize(rooted, "near_copies")
     hub_roots = rooted.where("class = hub").select("band", F.col("root").alias("hub_root"))
     rest = rooted.where("class != hub").join(hub_roots, "band")
-    left = rest.where("root != hub_root").select("band", F.col("class").alias("a"), F.col("root").alias("a_root"), F.col("size").alias("a_size"), F.col("low_bits").alias("a_bits"))
-    right = rest.select("band", F.col("class").alias("b"), F.col("root").alias("b_root"), F.col("size").alias("b_size"), F.col("low_bits").alias("b_bits"), "hub_root")
+    left = _renamed(rest.where("root != hub_root").drop("hub_root"), "a")
+    right = _renamed(rest, "b")
     between = (
         left.join(right, "band")
         .where("a_root != b_root and (b_root = hub_root or a < b) and " + alike.format("a_size", "b_size"))
         .where(_may_be_alike("a_bits", "b_bits", similarity, bins))
+        .where("array_intersect(a_bands, b_bands)[0] = band")  # each pair once, in the first bucket it shares
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
     )
     more = materialize(_confirmed(between, sets, percent), "near_copies")
     if not more.isEmpty():
@@ -183,6 +183,13 @@ def near_copy_groups(
     )
 
 
+def _renamed(members: DataFrame, side: str) -> DataFrame:
+    """Bucket members with the columns of one ``side`` of a pair."""
+    return members.drop("hub").withColumnsRenamed(
+        {"class": side, "root": f"{side}_root", "size": f"{side}_size", "low_bits": f"{side}_bits", "bands": f"{side}_bands"}
+    )
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets share at least ``percent`` hundredths."""
 
@@ -222,16 +229,18 @@ def _sketcher(shingle: int, bins: int, rows: int):
     return run
 
 
-def _set_maker(shingle: int, bins: int):
+def _set_maker(shingle: int, bins: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text.as_py(), shingle) for text in batch.column("text")]
+            sketches = [sketch(s, bins) for s in sets]
             columns = [
                 batch.column("class"),
                 pa.array([s.tobytes() for s in sets], pa.binary()),
-                pa.array([low_bits(sketch(s, bins)) for s in sets], pa.list_(pa.int64())),
+                pa.array([low_bits(s) for s in sketches], pa.list_(pa.int64())),
+                pa.array([band_keys(s, rows).view(np.int64) for s in sketches], pa.list_(pa.int64())),
             ]
-            yield pa.record_batch(columns, names=["class", "shingles", "low_bits"])
+            yield pa.record_batch(columns, names=["class", "shingles", "low_bits", "bands"])
 
     return run
 

@@ -3,6 +3,7 @@
 import base64
 import json
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -46,6 +47,29 @@ def test_dropping_near_copies_keeps_columns_and_clean_documents(docs):
     assert Counter(r.doc_id for r in left.collect()) == Counter([1, 4, 5, 6, 7, None, 8, 9])
 
 
+def test_near_copies_equal_comparing_all_pairs(spark):
+    """Edited copies of one text, many linked only through each other and not to the original."""
+    rng = random.Random(5)
+    original = [f"w{rng.randrange(5000)}" for _ in range(120)]
+    texts = [original]
+    for _ in range(150):
+        parent = list(rng.choice(texts))
+        for _ in range(rng.randrange(1, 14)):
+            parent[rng.randrange(len(parent))] = f"x{rng.randrange(5000)}"
+        texts.append(parent)
+    sets = [{tuple(t[i : i + 2]) for i in range(len(t) - 1)} for t in texts]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_copy_groups(frame, shingle=2).collect()}
+    assert 5 < len(set(root)) < len(root) - 5
+    assert found == dict(enumerate(root))
+
+
 def test_near_copies_of_nothing(docs):
     assert drop_near_copies(docs.limit(0)).count() == 0
 
