@@ -24,6 +24,9 @@ same partitioning.
 
 from __future__ import annotations
 
+import re
+from functools import lru_cache
+
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
@@ -31,33 +34,36 @@ from rill.session import ship_package
 
 CLICK_SCHEMA = "seq bigint, user_name string, url string, ts_ms bigint, reader int"
 _NOTHING = -(1 << 63)
-_MAX_PARTITIONS = 512
+_REMOTE = re.compile(r"(?!file:)[A-Za-z][A-Za-z0-9+.-]*://")
 
 
 def _files(path: str) -> list[str]:
     import pyarrow.dataset as ds
 
+    if _REMOTE.match(path):
+        raise ValueError(f"{path}: mount the folder that holds the click log; this source reads mounted files only")
     return list(ds.dataset(path, format="parquet").files)
 
 
+@lru_cache(maxsize=1 << 20)
+def _bounds_of(file: str, size: int, changed_ns: int) -> tuple[int, int] | None:
+    """Smallest and largest ``seq`` of one file, from its footer; read once per state of the file."""
+    import pyarrow.parquet as pq
+
+    meta = pq.ParquetFile(file).metadata
+    column = meta.schema.names.index("seq")
+    groups = [meta.row_group(g).column(column).statistics for g in range(meta.num_row_groups)]
+    if any(stats is None or not stats.has_min_max for stats in groups):
+        raise ValueError(f"{file}: seq has no statistics")
+    return (min(s.min for s in groups), max(s.max for s in groups)) if groups else None
+
+
 def file_bounds(path: str) -> list[tuple[str, int, int]]:
     """``(file, smallest seq, largest seq)`` of every Parquet file, from footers only."""
-    import pyarrow.parquet as pq
+    import os
 
-    out = []
-    for f in _files(path):
-        meta = pq.ParquetFile(f).metadata
-        col = meta.schema.names.index("seq")
-        lo = hi = None
-        for g in range(meta.num_row_groups):
-            stats = meta.row_group(g).column(col).statistics
-            if stats is None or not stats.has_min_max:
-                raise ValueError(f"{f}: seq has no statistics")
-            lo = stats.min if lo is None else min(lo, stats.min)
-            hi = stats.max if hi is None else max(hi, stats.max)
-        if lo is not None:
-            out.append((f, lo, hi))
-    return out
+    found = [(f, _bounds_of(f, (state := os.stat(f)).st_size, state.st_mtime_ns)) for f in _files(path)]
+    return [(f, *bounds) for f, bounds in found if bounds is not None]
 
 
 def seq_bounds(path: str) -> tuple[int | None, int | None]:
@@ -75,20 +81,17 @@ class SeqRange(InputPartition):
 
 def _ranges(path: str, start: int, end: int, width: int) -> list[SeqRange]:
     """Seq ranges covering ``(start, end]``, each with only the files that overlap it."""
-    bounds = file_bounds(path)
-    if not bounds:
-        return []
-    first = max(start + 1, min(b[1] for b in bounds))
-    if first > end:
-        return []
-    span = end - first + 1
-    width = max(width, -(-span // _MAX_PARTITIONS))
-    out = []
-    for a in range(first, end + 1, width):
-        b = min(a + width - 1, end)
-        files = [f for f, lo, hi in bounds if lo <= b and hi >= a]
-        if files:
-            out.append(SeqRange(files, a, b))
+    waiting = sorted((f for f in file_bounds(path) if f[2] > start and f[1] <= end), key=lambda f: f[1], reverse=True)
+    out, current, lo = [], [], start + 1
+    while current or waiting:
+        if not current:
+            lo = max(lo, waiting[-1][1])  # skip what no file holds
+        hi = min(lo + width - 1, end)
+        while waiting and waiting[-1][1] <= hi:
+            current.append(waiting.pop())
+        out.append(SeqRange([f for f, _, _ in current], lo, hi))
+        lo = hi + 1
+        current = [f for f in current if f[2] >= lo and lo <= end]
     return out
 
 

@@ -12,23 +12,31 @@ the batch and the streaming reader (the stream picks up new files oldest first).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WHOLE_FILE_SCHEMA = "value string"
 
 
-def _relative(file_path: Column, folder: str) -> Column:
-    root = folder.rstrip("/")
-    if root.startswith("file:"):
-        root = root[len("file:"):].lstrip("/")
-    root = root.lstrip("/")
-    return F.regexp_extract(file_path, r"\Q" + root + r"\E/(.*)$", 1)
+_SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"  # with the host or bucket
+
+
+def relative_path(file_path: Column, folder: str) -> Column:
+    """The part of ``file_path`` below ``folder``.
+
+    Only the paths are compared: a folder may be given without the host that Spark reports,
+    as in ``hdfs:///landing``.
+    """
+    root = re.sub("/+", "/", re.sub(_SCHEME, "", folder)).rstrip("/")
+    start = "^" if root.startswith("/") or not root else "/"
+    return F.regexp_extract(F.regexp_replace(file_path, _SCHEME, ""), start + r"\Q" + root + r"\E/+(.*)$", 1)
 
 
 def _files(raw: DataFrame, folder: str) -> DataFrame:
     return raw.select(
-        _relative(F.col("_metadata.file_path"), folder).alias("path"),
+        relative_path(F.col("_metadata.file_path"), folder).alias("path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("__text"),
     )

@@ -176,3 +176,10 @@ def test_newer_delivery_wins_with_fewer_partitions(spark):
         rows = spark.range(40).selectExpr("'h' as hash_key", "cast(id as string) as field", f"'{value}' as value")
         deliver(rows.repartition(partitions), store, new_tag())
     assert store.read(spark, HASH_SCHEMA, ["hash_key", "field"]).where("value = 'new'").count() == 40
+
+
+def test_folder_store_refuses_folders_it_cannot_open():
+    for root in ("hdfs:///shared/store", "s3a://bucket/store"):
+        with pytest.raises(ValueError, match="mounted"):
+            FolderStoreFactory(root)
+    assert FolderStoreFactory("file:///shared/store").root == FolderStoreFactory("/shared/store").root

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rill.functions.text import split_on_space, utc_time_text
 from rill.operators import words
 from rill.plans import reference_sql, text
-from rill.sources.text_folder import read_text_folder
+from rill.session import run_dir
+from rill.sources.text_folder import read_text_folder, relative_path, stream_text_folder
+from rill.streaming.words import RunningWordCounts
 from tests.compare import assert_same
 
 SPLIT_CASES = [
@@ -91,3 +93,31 @@ def test_running_top_word_ties(spark):
 def test_text_jobs_match_reference_sql(spark, odd, name):
     job = text.running_word_count_lines if name == "running_word_count" else getattr(text, name)
     assert_same(job(spark, odd), odd, reference_sql(name))
+
+
+@pytest.mark.parametrize("folder, file", [
+    ("hdfs:///shared/in", "hdfs://name:8020/shared/in/a/b.txt"),
+    ("s3a://bucket/shared/in/", "s3a://bucket/shared/in/a/b.txt"),
+    ("s3a://bucket", "s3a://bucket/a/b.txt"),
+    ("/shared/in", "file:///shared/in/a/b.txt"),
+    ("file:/shared/in", "file:///shared/in/a/b.txt"),
+    ("in", "file:///shared/in/a/b.txt"),
+])
+def test_paths_are_relative_to_any_folder(spark, folder, file):
+    assert spark.range(1).select(relative_path(F.lit(file), folder)).first()[0] == "a/b.txt"
+
+
+def test_files_that_landed_together_are_counted_by_path(spark, tmp_path):
+    # Made-up files: five of one landing time and one of a later time, each in its own micro-batch.
+    for name in ["d", "a", "e", "b", "c"]:
+        _write(str(tmp_path / "in" / f"{name}.txt"), "word", 1_000)
+    _write(str(tmp_path / "in" / "0.txt"), "word", 2_000)
+    job = RunningWordCounts(spark, run_dir(spark, "together"))
+
+    def counts():
+        job.start(stream_text_folder(spark, str(tmp_path / "in"), 1)).awaitTermination()
+        return [r.path[0] for r in job.result().orderBy("n").collect()]
+
+    assert counts() == list("abcde0")
+    _write(str(tmp_path / "in" / "-.txt"), "word", 2_000)
+    assert counts() == list("abcde-0")
