@@ -26,7 +26,9 @@ from rill.llm.words import mix, sequence_hashes, word_hashes
 from rill.session import materialize, prepare_workers
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
-_BITS = 4  # bits of each bin that are compared before the full sets
+# Sketches compared before the full sets: more bins than for bands, and a few bits of each.
+_FINE_BINS = 2048
+_BITS = 2
 
 
 def shingle_set(text: bytes | None, k: int) -> np.ndarray:
@@ -68,20 +70,20 @@ def low_bits(sketched: np.ndarray) -> np.ndarray:
     return np.concatenate(planes).view(np.int64)
 
 
-def _may_be_alike(a: str, b: str, similarity: float, bins: int) -> Column:
+def _may_be_alike(a: str, b: str, similarity: float) -> Column:
     """Whether two sketches, given by their low bits, differ in as few bins as similar sets do.
 
     The number of differing bins of two sets at exactly ``similarity`` is binomial; the limit
     lies 5.5 standard deviations above its mean, which fewer than one such pair in a million
     exceeds.
     """
-    words = bins // 64
+    words = _FINE_BINS // 64
     different = [
         reduce(Column.bitwiseOR, [F.col(a)[j * words + i].bitwiseXOR(F.col(b)[j * words + i]) for j in range(_BITS)])
         for i in range(words)
     ]
     share = (1 - similarity) * (1 - 2**-_BITS)
-    return reduce(Column.__add__, map(F.bit_count, different)) <= bins * share + 5.5 * (bins * share * (1 - share)) ** 0.5
+    return reduce(Column.__add__, map(F.bit_count, different)) <= _FINE_BINS * share + 5.5 * (_FINE_BINS * share * (1 - share)) ** 0.5
 
 
 def near_copy_groups(
@@ -163,7 +165,7 @@ def near_copy_groups(
     between = (
         left.join(right, "band")
         .where("a_root != b_root and (b_root = hub_root or a < b) and " + alike.format("a_size", "b_size"))
-        .where(_may_be_alike("a_bits", "b_bits", similarity, bins))
+        .where(_may_be_alike("a_bits", "b_bits", similarity))
         .where("array_intersect(a_bands, b_bands)[0] = band")  # each pair once, in the first bucket it shares
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     )
@@ -233,12 +235,11 @@ def _set_maker(shingle: int, bins: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text.as_py(), shingle) for text in batch.column("text")]
-            sketches = [sketch(s, bins) for s in sets]
             columns = [
                 batch.column("class"),
                 pa.array([s.tobytes() for s in sets], pa.binary()),
-                pa.array([low_bits(s) for s in sketches], pa.list_(pa.int64())),
-                pa.array([band_keys(s, rows).view(np.int64) for s in sketches], pa.list_(pa.int64())),
+                pa.array([low_bits(sketch(s, _FINE_BINS)) for s in sets], pa.list_(pa.int64())),
+                pa.array([band_keys(sketch(s, bins), rows).view(np.int64) for s in sets], pa.list_(pa.int64())),
             ]
             yield pa.record_batch(columns, names=["class", "shingles", "low_bits", "bands"])
 
