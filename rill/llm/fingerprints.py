@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 
 from rill.llm.words import mix, word_hashes
 
-SAMPLES = 64
-_ROWS = 256  # rows handled together; their words draw once
+SAMPLES = 128
+_ROWS = 128  # rows handled together; their words draw once
+_WORDS = 256  # words that draw together, few enough for the processor's cache
 
 
 def _draws(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per word and sample: a gamma number, the logarithm of another, and a uniform shift."""
     at = words[:, None] + mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))[None, :]
-    first, second = mix(at), mix(at + np.uint64(1))
-    part = lambda x, shift: ((x >> np.uint64(shift) & np.uint64(0x1FFFFF)).astype(np.float32) + np.float32(0.5)) * np.float32(2**-21)
-    gamma = np.maximum(-np.log(part(first, 0) * part(first, 21)), np.float32(1e-6))
-    other = np.maximum(-np.log(part(second, 0) * part(second, 21)), np.float32(1e-6))
-    return gamma, np.log(other), np.minimum(part(first, 42), np.float32(0.9999999))
+    halves = [mix(at + np.uint64(i)).view(np.uint32) for i in (1, 2, 3)]
+    part = lambda i, half: (halves[i][:, half::2].astype(np.float32) + np.float32(0.5)) * np.float32(2**-32)
+    gamma, other = (np.maximum(-np.log(part(i, 0) * part(i, 1)), np.float32(1e-6)) for i in (0, 1))
+    return gamma, np.log(other), np.minimum(part(2, 0), np.float32(0.9999999))
 
 
 def fingerprints(texts: list[str | None]) -> list[str]:
@@ -39,8 +39,7 @@ def fingerprints(texts: list[str | None]) -> list[str]:
     different = {t or "": "" for t in texts}
     counted = [np.unique(word_hashes(t.encode("utf-8", "replace")), return_counts=True) for t in different]
     vocabulary, at = np.unique(np.concatenate([w for w, _ in counted] or [np.empty(0, np.uint64)]), return_inverse=True)
-    step = 1 << 13
-    draws = [_draws(vocabulary[i : i + step]) for i in range(0, len(vocabulary), step)]
+    draws = [_draws(vocabulary[i : i + _WORDS]) for i in range(0, len(vocabulary), _WORDS)]
     gamma, other, shift = (np.concatenate(d) for d in zip(*draws)) if draws else (None, None, None)
     rank_of_one = other + gamma * shift - gamma if draws else None
     samples, end = np.arange(SAMPLES), 0

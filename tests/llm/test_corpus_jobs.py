@@ -8,9 +8,10 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from rill.llm import credentials, personal
+from rill.llm import credentials, fingerprints, personal
 from rill.llm.decontaminate import find_leaks
 from rill.llm.near_copies import drop_near_copies, near_copy_groups
 from rill.llm.packing import pack_documents
@@ -157,6 +158,21 @@ def test_keys_and_tokens_are_decoded():
     assert credentials._masked('Token = "abcdef" é', "*") == '*" é'
 
 
+def test_likeness_is_close_to_the_similarity_of_word_counts(spark):
+    rng, rows = random.Random(3), []
+    for _ in range(600):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(90)]
+        rows.append((" ".join(words), " ".join(words[:80] + [f"x{rng.randrange(10**6)}" for _ in range(10)])))
+    marked = spark.createDataFrame(rows, "a string, b string").select(fingerprints.with_fingerprints("a", "b").alias("f"))
+    found = np.array([r[0] for r in marked.select(fingerprints.likeness("f.f0", "f.f1")).collect()])
+    assert np.sqrt(np.mean((found - 0.8) ** 2)) < 0.041
+
+
+def test_samples_draw_from_fine_numbers():
+    _, _, shift = fingerprints._draws(np.arange(1 << 15, dtype=np.uint64))
+    assert len(np.unique(shift)) > 1 << 21
+
+
 def test_lexicon_folds_and_excepts():
     model = ToxicityModel(((fold("idiot"), 3.0), (fold("idiotype"), 0.0)))
     assert model.hits("An 1D10t and an іdіot") == 6.0  # digits, and Cyrillic letters
