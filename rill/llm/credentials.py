@@ -3,7 +3,8 @@
 A long base64 or hexadecimal string is reported only if its bytes are what they should be: a
 private key whose nested lengths add up, an OpenSSH key, a text block that holds such a key,
 or a signed token whose header names its algorithm. Random strings, hashes and images of the
-same look are left alone, unless one of the plain forms matches them.
+same look are left alone, unless one of the plain forms matches them. Keys may be wrapped
+over several lines, with real line breaks or, as in JSON and source code, written-out ones.
 """
 
 from __future__ import annotations
@@ -31,10 +32,15 @@ _NAMES = "|".join(map(_any_case, ("password", "passwd", "secret", "token", "api_
 _ASSIGN = re.compile(rf"""({_NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40})PRIVATE KEY-----([A-Za-z0-9+/=\s]*)-----END \1PRIVATE KEY-----")
+_PEM = re.compile(r"""-----BEGIN ([A-Z0-9 ]{0,40})PRIVATE KEY-----([A-Za-z0-9+/=\s\\"'`,;]*)-----END \1PRIVATE KEY-----""")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{56,}={0,2}")
 _LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){40,}(?![0-9A-Fa-f])")
+#: What may stand between the lines of a key: white space, escapes, and the signs that join strings.
+_BREAK = re.compile(r"""(?:\\+(?:[nrt]|u003d)|[\s"'`,;\\]|(?<=[\s"'`])\+(?=[\s"'`]))+""")
+#: How encoded keys begin: a DER sequence, an OpenSSH key, or a text block; then their alphabet.
+_KEY_BASE64 = re.compile(r"M[A-P][A-Za-z0-9+/_-]{14}|b3BlbnNzaC1rZXktdjE|LS0tLS1CRUdJTi"), re.compile(r"[A-Za-z0-9+/_-]+")
+_KEY_HEX = re.compile(r"30[0-9A-Fa-f]{22}|6[Ff]70656[Ee]7373682[Dd]|(?:2[Dd]){5}424547494[Ee]"), re.compile(r"[0-9A-Fa-f]+")
 
 
 def find_secrets(text: str) -> Iterator[tuple[int, int, int]]:
@@ -51,8 +57,14 @@ def find_secrets(text: str) -> Iterator[tuple[int, int, int]]:
     taken = []
     if "PRIVATE KEY-----" in text:
         for m in _PEM.finditer(text):
-            if is_private_key(_from_base64("".join(m[2].split())), encrypted="ENCRYPTED" in m[1]):
+            if is_private_key(_from_base64(_BREAK.sub("", m[2])), encrypted="ENCRYPTED" in m[1]):
                 taken.append((m.start(), m.end()))
+    for (begins, line), bits in ((_KEY_BASE64, 6), (_KEY_HEX, 4)):
+        for m in begins.finditer(text):
+            at = m.start()
+            inside = line.match(text[at - 1 : at]) and not re.fullmatch(r"\\[nrt]", text[max(0, at - 2) : at])
+            if not inside and not any(a <= at < b for a, b in taken) and (end := _wrapped_key_end(text, at, m[0], line, bits)):
+                taken.append((at, end))
     for pattern, decode in ((_BASE64, _from_base64), (_LONG_HEX, bytes.fromhex)):
         for m in pattern.finditer(text):
             if not any(a <= m.start() < b for a, b in taken) and is_private_key(decode(m[0])):
@@ -73,6 +85,60 @@ def _from_base64(text: str) -> bytes:
         return b""
 
 
+def _decoded(text: str, bits: int) -> bytes:
+    """The bytes of base64 (6 bits a sign) or hexadecimal text (4), without a last sign that is too few."""
+    if bits == 4:
+        return bytes.fromhex(text[: len(text) // 2 * 2])
+    return _from_base64(text[: len(text) - (len(text) % 4 == 1)])
+
+
+def _wrapped_key_end(text: str, at: int, head: str, line: re.Pattern, bits: int) -> int:
+    """Where the private key that begins at ``at`` ends, or 0 if there is none.
+
+    Lines are joined until the key is as long as it says, so text that follows does no harm.
+    """
+    first = _decoded(head, bits)
+    sized = first[:1] == b"\x30"
+    need = -(-8 * _key_size(first) // bits) if sized else len(text) - at
+    if need > len(text) - at:
+        return 0
+    lines, ends, size = [], [], 0
+    while size < need and (m := line.match(text, at)):
+        lines.append(m[0])
+        size += len(m[0])
+        ends.append((size, m.end()))
+        gap = _BREAK.match(text, m.end())
+        if not gap:
+            break
+        at = gap.end()
+    data = _decoded("".join(lines), bits)
+    length = _key_size(data)
+    need = -(-8 * length // bits)
+    whole = data.startswith(b"-----BEGIN ")  # other text may follow the key in its block
+    end = next((e for n, e in ends if n == need or whole and n > need), 0)
+    if not length or not end or not is_private_key(data[:length]):
+        return 0
+    return end + len(text[end : end + 2]) - len(text[end : end + 2].lstrip("="))
+
+
+def _key_size(data: bytes) -> int:
+    """How many bytes a key at the start of ``data`` takes by its own account, or 0 if none starts there."""
+    if data[:1] == b"\x30" and len(data) > 8:
+        more = max(0, data[1] - 0x80)
+        length = int.from_bytes(data[2 : 2 + more]) if more else data[1]
+        return 2 + more + length if more <= 4 and data[2 + more : 4 + more] == b"\x02\x01" else 0
+    if data.startswith(b"openssh-key-v1\0"):
+        at = 15
+        for _ in range(3):
+            at += 4 + int.from_bytes(data[at : at + 4])
+        public, at = int.from_bytes(data[at : at + 4]), at + 4
+        for _ in range(min(public, 16) + 1):  # the public keys, and the private ones together
+            at += 4 + int.from_bytes(data[at : at + 4])
+        return at
+    end = re.search(rb"-----END [A-Z0-9 ]{0,40}PRIVATE KEY-----\s*", data)
+    return end.end() if end else 0
+
+
 def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
     """The (tag, content) elements that make up ``data`` in DER, or None if lengths don't fit."""
     out, at = [], 0

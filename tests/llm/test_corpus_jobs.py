@@ -158,6 +158,31 @@ def test_keys_and_tokens_are_decoded():
     assert credentials._masked('Token = "abcdef" é', "*") == '*" é'
 
 
+def test_keys_wrapped_over_lines_are_found_whole():
+    def der(tag, body):
+        return bytes([tag, 0x82]) + len(body).to_bytes(2, "big") + body
+
+    rng = random.Random(1)
+    key = der(0x30, b"\x02\x01\x00" + b"".join(der(0x02, rng.randbytes(41)) for _ in range(8)))  # made up: no real key
+    part = lambda b: len(b).to_bytes(4, "big") + b
+    ssh = b"openssh-key-v1\0" + part(b"none") * 2 + part(b"") + b"\0\0\0\1" + part(rng.randbytes(51)) + part(rng.randbytes(136))  # made up
+    wrapped = lambda text, width=64: [text[i : i + width] for i in range(0, len(text), width)]
+    lines = wrapped(base64.b64encode(key).decode())
+    pem = ["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"]
+    block = base64.encodebytes("\n".join(pem).encode()).decode().strip()
+    forms = [
+        "\n".join(pem), json.dumps("\n".join(pem))[1:-1], json.dumps("\r\n".join(pem))[1:-1], '\\n" +\n    "'.join(pem), "\n".join(lines),
+        "\\n".join(lines), "\r\n  ".join(lines), "\n".join(wrapped(key.hex())), "\n".join(wrapped(key.hex().upper(), 60)), block,
+        "\n".join(wrapped(base64.b64encode(ssh).decode(), 70)),
+    ]
+    for form in forms:
+        for before, after in (("", ""), ("the key\n", "\nand more text"), ('{"key": "', '"}'), ("a\\n", "\\nb")):
+            text = before + form + after
+            assert [text[a:b] for a, k, b in credentials.find_secrets(text) if credentials.KINDS[k] == "private_key"] == [form]
+    for spoiled in (lines[:-1], lines[1:], lines[:2] + lines[3:]):
+        assert not [k for _, k, _ in credentials.find_secrets("\n".join(spoiled)) if credentials.KINDS[k] == "private_key"]
+
+
 def test_likeness_is_close_to_the_similarity_of_word_counts(spark):
     rng, rows = random.Random(3), []
     for _ in range(600):
