@@ -33,8 +33,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def keep_unleaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without the documents that contain a benchmark item."""
     leaks = find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    leaked = materialize(leaks.select(F.col("doc_id").alias("__id")).distinct(), "leaks")
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("__id")), "left_anti")
+    leaked = materialize(leaks.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct(), "leaks")
+    # The hash tells apart documents that share an id or have none.
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash"))
+    return docs.join(leaked, same, "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

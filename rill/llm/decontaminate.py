@@ -121,16 +121,17 @@ def find_leaks(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
     threshold: float = 0.4, overlap: float = 0.6, answer_share: float = 0.25, index_bytes: int = 32 << 20,
 ) -> DataFrame:
-    """``(doc_id, item_id, score, question_overlap, answer_overlap)`` of every leaked item.
+    """``(doc_id, text_hash, item_id, score, question_overlap, answer_overlap)`` of every leaked item.
 
     A passage retrieves an item whose BM25 score reaches ``threshold`` of the score that the
     item's own text has. The last ``answer_share`` of an item's words is its answer. Items
-    without words, and null texts, have no leaks. Items are indexed in parts of at most
+    without words, and null texts, have no leaks. ``text_hash`` is the text's ``xxhash64`` and
+    tells apart rows that share an id or have none. Items are indexed in parts of at most
     ``index_bytes`` of text, each of which is sent to all workers and meets all documents.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
-    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     parts: list[list[tuple[int, list[bytes]]]] = [[]]
     size = 0
     for row in items.select(item_id_col, item_text_col).distinct().orderBy(item_id_col, item_text_col).toLocalIterator():
@@ -151,7 +152,7 @@ def find_leaks(
                 indexes.append(ItemIndex(sent.value, threshold))
             index = indexes[0]
             for batch in batches:
-                ids, rows = batch.column("doc_id").to_pylist(), []
+                ids, rows = list(zip(batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist())), []
                 for low in range(0, len(ids) if index.items else 0, _TEXTS):
                     texts = [words_of(t.as_py()) for t in batch.column("text").slice(low, _TEXTS)]
                     best: dict[tuple[int, int], tuple] = {}
@@ -161,12 +162,12 @@ def find_leaks(
                         question, answer = _shares(item, near, answer_share)
                         if min(question, answer) >= overlap:
                             best[text, i] = max(best.get((text, i), (0.0,)), (score, question, answer))
-                    rows += [(ids[low + text], index.items[i][0], *found) for (text, i), found in best.items()]
-                types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
-                columns = list(zip(*rows)) or [()] * 5
-                names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
+                    rows += [(*ids[low + text], index.items[i][0], *found) for (text, i), found in best.items()]
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
+                columns = list(zip(*rows)) or [()] * 6
+                names = ["doc_id", "text_hash", "item_id", "score", "question_overlap", "answer_overlap"]
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-        return source.mapInArrow(run, "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
+        return source.mapInArrow(run, "doc_id long, text_hash long, item_id long, score double, question_overlap double, answer_overlap double")
 
     return reduce(DataFrame.union, map(search, parts))

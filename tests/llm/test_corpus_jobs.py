@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_unleaked
 from rill.llm import credentials, fingerprints, personal
 from rill.llm.decontaminate import find_leaks
 from rill.llm.near_copies import drop_near_copies, near_copy_groups
@@ -128,6 +129,14 @@ def test_leaks_need_question_and_answer(spark, docs):
     assert find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_only_the_leaked_one_of_documents_with_equal_ids_goes(spark, tmp_path):
+    item, other = " ".join(WORDS[20:60]), " ".join(WORDS[100:160])
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, item), (None, other), (None, None), (7, item), (7, other), (8, other)]
+    left = keep_unleaked(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert Counter(map(tuple, left.collect())) == Counter([(None, other), (None, None), (7, other), (8, other)])
+
+
 def test_personal_data_by_form():
     text = "a.b@c.example_d@e.org 1.2.3.4.5.6.7.8 1.2.3.999 and 4111 1111 1111 1111 +1 (644) 555-7859 é x@y"  # made up for the test
     found = sorted((personal.KINDS[k], text[a:b]) for a, k, b in personal.plain_spans(text))
