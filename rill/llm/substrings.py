@@ -97,9 +97,8 @@ def _path_finder(span: int, common: np.ndarray):
             key = np.where(np.isin(inner, common), edge, inner) if len(common) else inner
             begins = _path_starts(owner, key, start)
             stops = np.append(begins[1:], len(edge))[: len(begins)]
-            short = (edge >> np.uint64(32)).astype("<u4")
-            data = pa.py_buffer(short.tobytes())
-            offsets = pa.py_buffer(np.append(4 * begins, 4 * len(edge)).astype("<i4").tobytes())
+            data = pa.py_buffer(edge.astype("<u8").tobytes())
+            offsets = pa.py_buffer(np.append(8 * begins, 8 * len(edge)).astype("<i4").tobytes())
             yield pa.record_batch(
                 [pa.array(key[begins].view(np.int64)), pa.array(ids[owner[begins]]), pa.array(hashes[owner[begins]]),
                  pa.array(start[begins].astype(np.int32)), pa.array((stops - begins).astype(np.int32)),
@@ -152,7 +151,7 @@ def _repeated(paths: pa.Table) -> Iterator[pa.RecordBatch]:
     if not paths.num_rows:
         return
     keys, ids, hashes, start, n = (paths[c].to_numpy() for c in ("key", "doc_id", "text_hash", "start", "n"))
-    edge = np.frombuffer(b"".join(paths["edges"].to_pylist()), "<u4").astype(np.uint64)
+    edge = np.frombuffer(b"".join(paths["edges"].to_pylist()), "<u8")
     row = np.repeat(np.arange(len(n)), n)
     at = start[row].astype(np.int64) + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
     full = mix(keys.view(np.uint64)[row] + edge * _ODD)

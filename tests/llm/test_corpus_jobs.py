@@ -9,10 +9,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import keep_unleaked
-from rill.llm import credentials, fingerprints, personal
+from rill.llm import credentials, fingerprints, personal, substrings
 from rill.llm.decontaminate import find_leaks
 from rill.llm.near_copies import drop_near_copies, near_copy_groups
 from rill.llm.packing import pack_documents
@@ -90,6 +91,19 @@ def test_repeated_sequences_are_removed_once(docs):
     assert Counter(map(tuple, remove_repeats(docs.distinct()).collect())) == want
 
 
+def test_sequences_under_one_phrase_are_told_apart_by_their_whole_hash(monkeypatch):
+    hashes = substrings.sequence_hashes
+    monkeypatch.setenv("PYTHONHASHSEED", "0")
+    monkeypatch.setattr(substrings, "_smallest", lambda values, width: np.zeros(len(values) - width + 1, np.uint64))
+    for half in (0xFFFFFFFF, 0xFFFFFFFF00000000):  # hashes that differ in one half only
+        monkeypatch.setattr(substrings, "sequence_hashes", lambda words, k: hashes(words, k) & np.uint64(half))
+        texts = [" ".join(WORDS[:60]), " ".join(WORDS[60:120]), " ".join(WORDS[:30])]
+        batches = [pa.record_batch([pa.array([i]), pa.array([i]), pa.array([t.encode()])], names=["doc_id", "text_hash", "text"]) for i, t in enumerate(texts)]
+        paths = [p for b in batches for p in substrings._path_finder(20, np.empty(0, np.uint64))([b])]
+        found = [tuple(r.values()) for b in substrings._later(paths) for r in b.to_pylist()]
+        assert found == [(2, 2, 0, 11)]
+
+
 def test_pieces_cover_every_document(docs):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
