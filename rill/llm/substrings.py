@@ -1,8 +1,7 @@
-"""Long word sequences that repeat across documents, found on paths of k-mers.
+"""Long word sequences that repeat across documents, found under k-mers that they share.
 
-Every window of ``span`` words is an edge of a de Bruijn graph. Neighbouring edges that share
-their smallest inner k-mer form a path without branches inside a document; such a path is
-one row, filed under that k-mer, so equal edges of all documents meet in one place. There the
+Every window of ``span`` words is called an edge. Neighbouring edges of a document that share
+their smallest inner k-mer form a path; such a path is one row, filed under that k-mer, so equal edges of all documents meet in one place. There the
 source coordinates tell which edge came first. The later ones are joined back, as compact
 spans, to their documents, where the words that they cover are removed.
 """
