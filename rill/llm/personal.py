@@ -29,8 +29,17 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
-#: Five or more digits with light punctuation between them, and the letters attached.
-_CANDIDATE = re.compile(r"[0-9](?:[\x20().-]{0,2}[0-9]){4,}[A-Za-z0-9]*")
+#: What may be an identifier: an address with its signs written out, five or more digits with
+#: light punctuation between them and the letters attached, or a word of letters and digits.
+_CANDIDATE = re.compile(
+    r"""(?<![A-Za-z0-9])(?:
+    (?<![._%+-])[A-Za-z0-9._%+-]++(?:\x20?[(\[{<]\x20?(?i:at|@)\x20?[)\]}>]\x20?|\x20(?i:at)\x20)[A-Za-z0-9-]++
+        (?:(?:\x20?[(\[{<]\x20?(?i:dot|\.)\x20?[)\]}>]\x20?|\x20(?i:dot)\x20|\.)[A-Za-z0-9-]++)+
+    | [A-Za-z]*+[0-9](?:[\x20().-]{0,2}[0-9]){4,}[A-Za-z0-9]*
+    | (?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]++
+    )""",
+    re.VERBOSE,
+)
 _CONTEXT = re.compile(r"\w+")
 
 

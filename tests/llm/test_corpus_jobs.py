@@ -167,6 +167,19 @@ def test_identifiers_are_found_by_their_contexts(spark):
     assert [personal.KINDS[s["rank"]] for s in found[99]] == ["like_phone"] and found[100] == []
 
 
+def test_written_out_addresses_and_lettered_numbers_are_found_by_their_contexts(spark):
+    # Made-up people and numbers.
+    rows = [(i, f"please write to user{i}@example.org today, or reach me on +1 (644) 555-70{i:02d} instead") for i in range(20)]
+    odd = ["john (at) example (dot) com", "mary.w[at]example.com", "AB1234567", "k7x2"]
+    rows += [(100 + i, f"please write to {x} today" if i < 2 else f"or reach me on {x} instead") for i, x in enumerate(odd)]
+    rows += [(200, "we met at noon in room b12 today")]
+    texts = dict(rows)
+    found = {r.doc_id: [(personal.KINDS[s["rank"]], texts[r.doc_id][s["start"] : s["end"]]) for s in r.found]
+             for r in personal.personal_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[100 + i] for i in range(4)] == [[(k, x)] for k, x in zip(("like_email", "like_email", "like_phone", "like_phone"), odd)]
+    assert found[200] == []
+
+
 def test_keys_and_tokens_are_decoded():
     def der(tag, body):
         return bytes([tag, 0x82]) + len(body).to_bytes(2, "big") + body
