@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.llm import credentials
+from rill.llm.alignment import align_tokens
 from rill.llm.decontaminate import find_leaks
+from rill.llm.licenses import COMMON, license_finds
 from rill.llm.near_copies import near_copy_groups
 from rill.llm.packing import pack_documents
 from rill.llm.personal import KINDS as PERSONAL_KINDS
@@ -110,3 +112,24 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document and benchmark item of which it contains question and answer."""
     return find_leaks(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet")).drop("text_hash")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups.cast("binary"), 256))
+    return align_tokens(_documents(spark, data_dir), *files, keep=digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names, and how much they restrict its use together."""
+    docs = _documents(spark, data_dir)
+    found = docs.select("doc_id", license_finds(F.col("text")).alias("f")).select("doc_id", "f.*")
+    common = F.filter("finds", lambda f: f["phrase"].isin(*COMMON))
+    labels = lambda finds: F.array_join(F.array_sort(F.array_distinct(finds["label"])), ",")
+    return found.withColumn("common", common).select(
+        "doc_id", "n_words", F.size("common").cast("long").alias("n_base"),
+        F.array_min("common.start").alias("first_word"), F.array_max("common.start").alias("last_word"),
+        labels(F.col("common")).alias("base_labels"), labels(F.col("finds")).alias("labels"),
+        F.coalesce(F.array_max("finds.restriction"), F.lit(0.0)).alias("score"),
+    )

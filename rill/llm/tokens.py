@@ -69,15 +69,20 @@ class WordEncoder:
         return np.array([i for part in parts for i in merge(part + _END)], "<u4").tobytes()
 
 
-def _byte_ranks(vocab: dict[str, int], special: list[str]) -> dict[bytes, int]:
-    """The vocabulary as bytes; an entry for the end of a word ends in the byte of ``_END``.
+def byte_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
 
-    Byte-level vocabularies write printable bytes as themselves and the others as the
-    characters from 256 on, in order.
+    Printable bytes are written as themselves and the others as the characters from 256 on, in
+    order.
     """
     printable = {*range(33, 127), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _byte_ranks(vocab: dict[str, int], special: list[str]) -> dict[bytes, int]:
+    """The vocabulary as bytes; an entry for the end of a word ends in the byte of ``_END``."""
+    byte_of = byte_characters()
     out = {}
     for token, rank in vocab.items():
         if token not in special:
