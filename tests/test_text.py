@@ -72,6 +72,26 @@ def test_read_text_folder(spark, folder):
     ]
 
 
+@pytest.mark.parametrize("width", [1, 7, 64, 1 << 20])
+def test_ranges_that_end_anywhere_give_the_same_lines(spark, tmp_path, width):
+    # Made-up text: ranges end inside lines and inside characters of several bytes.
+    texts = {f"{i}.txt": "\n".join(("é😀" * (j * i % 9) + f" {j}\r") * (j % 4 > 0) for j in range(40)) + "\n" * (i % 3) for i in range(1, 5)}
+    texts |= {"one.txt": "\n", "mark.txt": "\ufeffa\n", "open.txt": "\ufeffa"}
+    for name, text_ in texts.items():
+        _write(str(tmp_path / "in" / name), text_, 1_000)
+    settings = {"spark.sql.files.maxPartitionBytes": str(width), "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        lines = read_text_folder(spark, str(tmp_path / "in"))
+        got = sorted((r.path, r.line_no, r.line) for r in lines.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == sorted((n, i, line) for n, t in texts.items() for i, line in enumerate(t.removeprefix("\ufeff").split("\n")))
+
+
 def test_word_counts_on_folder(spark, folder):
     counts = {r["word"]: r["n"] for r in text.batch_word_count(spark, folder).collect()}
     assert counts["kite"] == 3 and counts["red"] == 1
