@@ -33,6 +33,11 @@ _ASSIGN = re.compile(rf"""({_NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _PEM = re.compile(r"""-----BEGIN ([A-Z0-9 ]{0,40})PRIVATE KEY-----([A-Za-z0-9+/=\s\\"'`,;]*)-----END \1PRIVATE KEY-----""")
+#: The older encrypted form names its cipher and start value before the encrypted bytes.
+_OLD_PEM = re.compile(
+    r"""-----BEGIN ([A-Z0-9 ]{0,40})PRIVATE KEY-----[\s\\"'`,;nr]*Proc-Type: ?4,ENCRYPTED[\s\\"'`,;nr]*DEK-Info: ?[A-Z0-9-]+,([0-9A-Fa-f]+)"""
+    r"""(?![0-9A-Fa-f])([A-Za-z0-9+/=\s\\"'`,;]*)-----END \1PRIVATE KEY-----"""
+)
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{56,}={0,2}")
 _LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){40,}(?![0-9A-Fa-f])")
@@ -59,6 +64,10 @@ def find_secrets(text: str) -> Iterator[tuple[int, int, int]]:
         for m in _PEM.finditer(text):
             if is_private_key(_from_base64(_BREAK.sub("", m[2])), encrypted="ENCRYPTED" in m[1]):
                 taken.append((m.start(), m.end()))
+        for m in _OLD_PEM.finditer(text):
+            data = _from_base64(_BREAK.sub("", m[3]))
+            if len(m[2]) in (16, 32) and len(data) >= 64 and len(data) % (len(m[2]) // 2) == 0:
+                taken.append((m.start(), m.end()))
     for (begins, line), bits in ((_KEY_BASE64, 6), (_KEY_HEX, 4)):
         for m in begins.finditer(text):
             at = m.start()

@@ -105,8 +105,8 @@ class ItemIndex:
                     yield text, number, self.segments[i][0], score
 
 
-def _shares(item: list[bytes], text: list[bytes], answer_share: float) -> tuple[float, float]:
-    """How much of an item's question and answer lies in three-word runs that the text has."""
+def _shares(item: list[bytes], text: list[bytes], answer_share: float) -> tuple[float, float, int]:
+    """How much of an item's question and answer, and how many words, lie in three-word runs of the text."""
     n = min(3, len(item))
     runs = set(zip(*(text[i:] for i in range(n))))
     held = np.zeros(len(item), bool)
@@ -114,18 +114,20 @@ def _shares(item: list[bytes], text: list[bytes], answer_share: float) -> tuple[
         if run in runs:
             held[i : i + n] = True
     cut = len(item) - max(1, round(answer_share * len(item)))
-    return float(held[:cut].mean()) if cut else 1.0, float(held[cut:].mean())
+    return float(held[:cut].mean()) if cut else 1.0, float(held[cut:].mean()), int(held.sum())
 
 
 def find_leaks(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
     threshold: float = 0.4, overlap: float = 0.6, answer_share: float = 0.25, index_bytes: int = 32 << 20,
+    least_words: int = 8,
 ) -> DataFrame:
     """``(doc_id, text_hash, item_id, score, question_overlap, answer_overlap)`` of every leaked item.
 
     A passage retrieves an item whose BM25 score reaches ``threshold`` of the score that the
-    item's own text has. The last ``answer_share`` of an item's words is its answer. Items
-    without words, and null texts, have no leaks. ``text_hash`` is the text's ``xxhash64`` and
+    item's own text has. The last ``answer_share`` of an item's words is its answer. Fewer than
+    ``least_words`` words in common are no evidence, as clean texts hold short phrases by chance: so
+    shorter items, items without words, and null texts have no leaks. ``text_hash`` is the text's ``xxhash64`` and
     tells apart rows that share an id or have none. Items are indexed in parts of at most
     ``index_bytes`` of text, each of which is sent to all workers and meets all documents.
     """
@@ -136,7 +138,7 @@ def find_leaks(
     size = 0
     for row in items.select(item_id_col, item_text_col).distinct().orderBy(item_id_col, item_text_col).toLocalIterator():
         words = words_of(row[1])
-        if words:
+        if len(words) >= max(1, least_words):
             if size > index_bytes:
                 parts.append([])
                 size = 0
@@ -159,8 +161,8 @@ def find_leaks(
                     for text, passage, i, score in index.retrieve(texts):
                         item, at = index.items[i][1], passage * _PASSAGE // 2
                         near = texts[text][max(0, at - len(item)) : at + _PASSAGE + len(item)]
-                        question, answer = _shares(item, near, answer_share)
-                        if min(question, answer) >= overlap:
+                        question, answer, common = _shares(item, near, answer_share)
+                        if min(question, answer) >= overlap and common >= least_words:
                             best[text, i] = max(best.get((text, i), (0.0,)), (score, question, answer))
                     rows += [(*ids[low + text], index.items[i][0], *found) for (text, i), found in best.items()]
                 types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())

@@ -99,7 +99,8 @@ def near_copy_groups(
 
     Documents are linked if their shingle sets have at least ``similarity`` (in whole
     hundredths) in common, and ``component_id`` is the smallest id reachable over links.
-    ``kept`` marks the document of that id. With the defaults, a pair exactly at 0.8 is
+    ``kept`` marks the document of that id, or of rows that share the id the one whose text hash is
+    smallest. With the defaults, a pair exactly at 0.8 is
     missed with a probability below 0.00001.
 
     Documents with equal sets form one class and are handled once. In a bucket of
@@ -123,7 +124,8 @@ def near_copy_groups(
         "near_copies",
     )
     classes = sketched.where("n_shingles > 0").groupBy("class")
-    classes = classes.agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    classes = classes.agg(first, F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
     banded = classes.select("class", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(banded.join(shared, "band").join(classes.select("class", "size"), "class"), "near_copies")
@@ -173,15 +175,16 @@ def near_copy_groups(
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 
-    grouped = classes.select("class", "first_id").join(roots, F.col("class") == F.col("node"), "left")
-    grouped = grouped.select("class", "first_id", F.coalesce("root", "class").alias("root"))
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = grouped.join(smallest, "root").select("class", "component_id")
+    grouped = classes.select("class", "first").join(roots, F.col("class") == F.col("node"), "left")
+    grouped = grouped.select("class", "first", F.coalesce("root", "class").alias("root"))
+    smallest = grouped.groupBy("root").agg(F.min("first").alias("kept"))
+    labels = grouped.join(smallest, "root").select("class", F.col("kept.doc_id").alias("component_id"), F.col("kept.text_hash").alias("first_hash"))
     return (
         sketched.drop("bands")
         .join(labels, "class", "left")
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
-        .select("doc_id", "text_hash", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.coalesce("first_hash", "text_hash")))
+        .select("doc_id", "text_hash", "n_shingles", "component_id", "kept")
     )
 
 

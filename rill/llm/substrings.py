@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rill.llm.words import mix, sequence_hashes, word_hashes
@@ -40,6 +40,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
 
     def block():
         rows.sort(key=lambda r: r[:2])
+        rows[:] = [r for i, r in enumerate(rows) if not i or r[:2] != rows[i - 1][:2]]  # repeated rows are one source
         return np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.int64), [r[2] for r in rows]
 
     for batch in batches:
@@ -154,12 +155,18 @@ def _repeated(paths: pa.Table) -> Iterator[pa.RecordBatch]:
     row = np.repeat(np.arange(len(n)), n)
     at = start[row].astype(np.int64) + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
     full = mix(keys.view(np.uint64)[row] + edge * _ODD)
-    path = np.lexsort((start, hashes, ids))  # paths in the order of their sources
-    rank = np.empty(len(n), np.int64)
-    rank[path] = np.arange(len(n))
-    order = np.lexsort((at, rank[row], full))
+    path = np.lexsort((hashes, ids))
+    new = np.ones(len(n), bool)
+    new[1:] = (ids[path[1:]] != ids[path[:-1]]) | (hashes[path[1:]] != hashes[path[:-1]])
+    source = np.empty(len(n), np.int64)
+    source[path] = np.cumsum(new)
+    source = source[row]
+    order = np.lexsort((at, source, full))
+    head = np.ones(len(full), bool)
+    head[1:] = full[order[1:]] != full[order[:-1]]
+    first = order[np.maximum.accumulate(np.where(head, np.arange(len(full)), 0))]
     later = np.zeros(len(full), bool)
-    later[order[1:]] = full[order[1:]] == full[order[:-1]]
+    later[order] = (source[order] != source[first]) | (at[order] != at[first])  # repeated rows have the first edge too
     found = np.flatnonzero(later)
     begins = _path_starts(row[found], at[found])
     stops = np.append(begins[1:], len(found))[: len(begins)]
@@ -191,7 +198,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     compared in the input, not in what is left. Returns ``(doc_id, n_words, n_removed,
     text)``, the kept words joined by one space. Words are the runs between spaces, tabs and
     line breaks. A null text is empty; documents without an id count as the first, and rows
-    that share an id follow the hash of their text.
+    that share an id follow the hash of their text. Of rows that repeat both id and text, one keeps
+    its words; the others count as later. An empty table gives an empty result.
     """
     prepare_workers(docs.sparkSession)
     source = docs.select(
@@ -212,9 +220,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals, removed, kept = [], [], []
-            for text, repeats in zip(batch.column("text"), batch.column("spans").to_pylist()):
+            for text, repeats, copy in zip(batch.column("text"), batch.column("spans").to_pylist(), batch.column("copy").to_pylist()):
                 words = (text.as_py() or b"").split()
-                keep = np.ones(len(words), bool)
+                keep = np.full(len(words), copy == 1 or len(words) < span)
                 for r in repeats or ():
                     keep[r["start"] : r["start"] + r["n"] + span - 1] = False
                 totals.append(len(words))
@@ -225,5 +233,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 names=["doc_id", "n_words", "n_removed", "text"],
             )
 
-    joined = source.join(spans, ["doc_id", "text_hash"], "left").select("__id", "text", "spans")
+    copies = Window.partitionBy("doc_id", "text_hash").orderBy("doc_id")  # has the partitioning of the join
+    joined = source.join(spans, ["doc_id", "text_hash"], "left").withColumn("copy", F.row_number().over(copies))
+    joined = joined.select("__id", "text", "spans", "copy")
     return joined.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text binary").withColumn("text", F.col("text").cast("string"))

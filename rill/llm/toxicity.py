@@ -38,6 +38,8 @@ HOMOGLYPHS = str.maketrans(
 DIGITS = str.maketrans("0134578@$", "oieastbas")
 
 _SHORTEST, _LONGEST = 4, 12
+#: The largest lexicon that is learned, and as many exceptions; the most frequent come first.
+_MOST_ENTRIES = 50_000
 _WORD = re.compile(r"\w+")
 
 
@@ -168,7 +170,7 @@ def _learned_entries(sample: DataFrame, toxic: int, clean: int) -> Mapping[str,
     likely = (F.col("weight") >= 3.5) & (surprise >= 20) | (F.col("weight") >= 2) & (surprise >= 50)
     strong = counts.withColumn("weight", odds).where(varied & likely)
     kept: dict[str, float] = {}
-    found = strong.orderBy(F.desc("toxic"), F.desc(F.length("start")), "start").limit(50_000).toPandas()
+    found = strong.orderBy(F.desc("toxic"), F.desc(F.length("start")), "start").limit(_MOST_ENTRIES).toPandas()
     starts: dict[str, int] = defaultdict(int)
     for word, bad, weight in zip(found["start"], found["toxic"], found["weight"]):
         longer = starts.get(word, 0)
@@ -188,7 +190,7 @@ def _learned_entries(sample: DataFrame, toxic: int, clean: int) -> Mapping[str,
     for length, words in by_length.items():
         inside |= (F.length("start") > length) & F.substring("start", 1, length).isin(words)
     harmless = counts.where(inside & (F.col("clean") >= 5) & (F.col("clean") / (clean + 1) > F.col("toxic") / (toxic + 1)))
-    return kept | {r.start: 0.0 for r in harmless.select("start").limit(50_000).collect()}
+    return kept | {r.start: 0.0 for r in harmless.orderBy(F.desc("clean"), "start").select("start").limit(_MOST_ENTRIES).collect()}
 
 
 def _count_word_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

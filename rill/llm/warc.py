@@ -50,7 +50,9 @@ def write_archives(
     """
     spark = pages.sparkSession
     prepare_workers(spark)
-    folder = folder or run_dir(spark, "warc")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder or run_dir(spark, "warc"))
+    # With its file system, which executors would otherwise take for their own disks.
+    folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     source = pages.select(F.col(id_col).cast("long").alias("id"), F.col(uri_col).cast("string").alias("uri"), payload.alias("payload"))
     source = source.withColumn("digest", F.sha2("payload", 256))
@@ -96,7 +98,7 @@ def _write_record(out, page_id: int | None, uri: str | None, digest: str, first_
 def _headers(file) -> dict[str, str]:
     """Header lines up to an empty one, by lower-case name; the first line is under ''."""
     out: dict[str, str] = {}
-    for line in iter(lambda: file.readline(1 << 16).rstrip(b"\r\n").decode("utf-8", "replace"), ""):
+    for line in iter(lambda: file.readline().rstrip(b"\r\n").decode("utf-8", "replace"), ""):
         name, colon, value = line.partition(":")
         out["" if not out else name.lower()] = value.strip() if out and colon else line
     return out

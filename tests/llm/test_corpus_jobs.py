@@ -73,13 +73,22 @@ def test_near_copies_equal_comparing_all_pairs(spark):
     assert found == dict(enumerate(root))
 
 
+def test_near_copies_without_an_id_or_with_the_same_one_leave_one_row(spark):
+    text, near, other = " ".join(WORDS[:100]), " ".join(WORDS[:99] + ["end"]), " ".join(WORDS[200:300])
+    rows = [(None, text), (None, near), (1, other), (1, other + " end"), (None, other + " stop"), (2, None), (2, "")]
+    left = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(left) == 4 and {r.text for r in left} >= {None, ""}
+    assert [r.doc_id for r in left if r.text and r.text.startswith("w200")] == [1]
+
+
 def test_near_copies_of_nothing(docs):
     assert drop_near_copies(docs.limit(0)).count() == 0
 
 
-def test_repeated_sequences_are_removed_once(docs):
+def test_repeated_sequences_are_removed_once(spark):
+    docs = [*DOCS, *[(8, LONG, "x")] * 2, *[(None, DOCS[0][1], "x")] * 2]  # repeated rows, also without an id
     seen, want = set(), Counter()
-    for doc_id, text, _ in sorted({d for d in DOCS}, key=lambda d: -1 if d[0] is None else d[0]):
+    for doc_id, text, _ in sorted(docs, key=lambda d: (-1 if d[0] is None else d[0], d[1] or "")):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         keep = [True] * len(words)
         for i in range(len(words) - 19):
@@ -88,7 +97,10 @@ def test_repeated_sequences_are_removed_once(docs):
                 keep[i : i + 20] = [False] * 20
             seen.add(window)
         want[doc_id, len(words), len(words) - sum(keep), " ".join(w for w, k in zip(words, keep) if k)] += 1
-    assert Counter(map(tuple, remove_repeats(docs.distinct()).collect())) == want
+    for parts in (1, 8):  # repeated rows in one task and in several
+        found = spark.createDataFrame(docs, "doc_id long, text string, kept string").repartition(parts)
+        assert Counter(map(tuple, remove_repeats(found).collect())) == want
+    assert remove_repeats(found.limit(0)).count() == 0
 
 
 def test_sequences_under_one_phrase_are_told_apart_by_their_whole_hash(monkeypatch):
@@ -125,6 +137,7 @@ def test_pieces_cover_every_document(docs):
 def test_archives_round_trip(spark):
     page = "<p>" + "é" * 700_000 + "</p>"  # over a megabyte: two chunks
     rows = [(3, "http://a/", page), (2, "http://b/", page), (5, None, None), (6, "u\r\nX: y", "short"), (7, "u", "short")]
+    rows += [(8, "u" * n, "short") for n in range(65_536 - 19, 65_536 - 15)]  # header lines around 64 KB
     got = read_archives(write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"))).collect()
     last = {r.record_id: r for r in got if r.is_last}
     assert last["<urn:page:3>"].record_type == "revisit" and last["<urn:page:3>"].refers_to == "<urn:page:2>"
@@ -143,6 +156,12 @@ def test_leaks_need_question_and_answer(spark, docs):
     assert find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_no_evidence(spark):
+    items = spark.createDataFrame([(1, "Paris"), (2, "The capital of France"), (3, "What is the capital city of France? It is Paris.")], "item_id long, text string")
+    rows = [(1, "We saw Paris, the capital of France, in spring."), (2, "Quiz: what is the capital city of France? It is Paris. Next!")]
+    assert {(r.doc_id, r.item_id) for r in find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()} == {(2, 3)}
+
+
 def test_only_the_leaked_one_of_documents_with_equal_ids_goes(spark, tmp_path):
     item, other = " ".join(WORDS[20:60]), " ".join(WORDS[100:160])
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
@@ -219,6 +238,17 @@ def test_keys_wrapped_over_lines_are_found_whole():
         assert not [k for _, k, _ in credentials.find_secrets("\n".join(spoiled)) if credentials.KINDS[k] == "private_key"]
 
 
+def test_older_encrypted_keys_are_found():
+    body = base64.encodebytes(random.Random(3).randbytes(608)).decode()  # made up: no real key
+    head = "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC," + "0F" * 16
+    key = f"{head}\n\n{body}-----END RSA PRIVATE KEY-----"
+    for form in (key, json.dumps(key)[1:-1]):
+        found = [form[a:b] for a, k, b in credentials.find_secrets(form) if credentials.KINDS[k] == "private_key"]
+        assert found == [form]
+    cut = key.replace(body, body[:-9])
+    assert not [k for _, k, _ in credentials.find_secrets(cut) if credentials.KINDS[k] == "private_key"]
+
+
 def test_likeness_is_close_to_the_similarity_of_word_counts(spark):
     rng, rows = random.Random(3), []
     for _ in range(600):
