@@ -104,13 +104,3 @@ def prepare_workers(spark: SparkSession, rows: int = 1000) -> None:
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(key)) <= rows:
         spark.conf.set(key, str(rows))
-
-
-def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """``df`` with at least ``minimum`` partitions (default: the cluster's parallelism).
-
-    For Python-heavy narrow stages on inputs with few splits (a small file is one
-    split); an input that already has enough partitions is returned unchanged.
-    """
-    target = minimum or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -3,6 +3,7 @@
 import json
 import os
 import sys
+import time
 import types
 
 import pytest
@@ -86,15 +87,36 @@ class _Failing:
 def test_connection_closed_on_failure(spark, tmp_path):
     df = spark.range(10).coalesce(1)
     with pytest.raises(Exception):
-        deliver(df, _Failing(str(tmp_path)), "t", batch_size=2, min_partitions=1)
+        deliver(df, _Failing(str(tmp_path)), "t", batch_size=2)
     assert os.path.exists(tmp_path / "closed-0")
 
 
-def test_failed_delivery_publishes_nothing(tmp_path):
-    client = FolderStoreFactory(str(tmp_path))("t", 0)
-    client.write([{"field": "a"}])
-    client.close()  # without a commit, as after a failed write
-    assert os.listdir(tmp_path) == []
+class _FailingStore(FolderStoreFactory):
+    """A store that refuses one row."""
+
+    def __call__(self, tag, partition):
+        client = super().__call__(tag, partition)
+        accepts = client.write
+
+        def write(rows):
+            if any(r["field"] == "37" for r in rows):
+                time.sleep(2)  # the other tasks have ended by then
+                raise RuntimeError("made-up write failure")
+            accepts(rows)
+
+        client.write = write
+        return client
+
+
+def test_delivery_with_a_failing_task_publishes_nothing(spark, tmp_path):
+    store = _FailingStore(str(tmp_path))
+    rows = spark.range(40).selectExpr("'h' as hash_key", "cast(id as string) as field", "'v' as value")
+    deliver(rows.where("id < 5"), store, "earlier")
+    with pytest.raises(Exception, match="made-up"):
+        deliver(rows.repartition(4), store, "t")
+    assert store.read(spark, HASH_SCHEMA).count() == 5
+    deliver(rows.where("id != 37"), store, "t")
+    assert store.read(spark, HASH_SCHEMA).count() == 44
 
 
 def test_refused_message_fails_the_write(monkeypatch):
