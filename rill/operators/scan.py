@@ -93,6 +93,41 @@ def _run_blocks(
     )
 
 
+def _large_keys(vals: DataFrame, keys: list[str], rows_per_block: int) -> DataFrame:
+    """Keys with more than ``rows_per_block`` rows, as ``__k0, ...``, with the extent of one block."""
+    sizes = vals.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).agg(
+        F.count("*").alias("__n"), F.min("__at").alias("__lo"), F.max("__at").alias("__hi")
+    )
+    large = sizes.where(F.col("__n") > rows_per_block).withColumn("__width", F.expr(_width("__", rows_per_block)))
+    return materialize(large.drop("__n", "__hi"), "large_keys")
+
+
+def _same_key(rows: DataFrame, large: DataFrame, keys: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [rows[k].eqNullSafe(large[f"__k{i}"]) for i, k in enumerate(keys)])
+
+
+def _block_of_key() -> Column:
+    return F.expr("coalesce((__at - __lo) div __width, 0)")
+
+
+def with_blocks(
+    df: DataFrame, key: str, order: str, rows_per_block: int = ROWS_PER_BLOCK, carry: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """``df`` with ``__block``: null for keys of at most ``rows_per_block`` rows, else rising along ``order``.
+
+    ``carry``, with a row per key, gets the block before all others (-1) for the keys that are cut.
+    """
+    vals = df.withColumn("__at", F.col(order).cast("long"))
+    large = _large_keys(vals, [key], rows_per_block)
+
+    def cut(rows: DataFrame, block: Column) -> DataFrame:
+        joined = rows.join(large, _same_key(rows, large, [key]), "left")
+        kept = [c for c in rows.columns if c != "__at"]
+        return joined.select(*kept, F.when(F.col("__width").isNotNull(), block).cast("long").alias("__block"))
+
+    return cut(vals, _block_of_key()), None if carry is None else cut(carry, F.lit(-1))
+
+
 def keyed_running(
     df: DataFrame,
     keys: list[str],
@@ -113,16 +148,12 @@ def keyed_running(
     Null keys form one key of their own.
     """
     vals = _with_values(df, order, aggs, block_by)
-    sizes = vals.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).agg(
-        F.count("*").alias("__n"), F.min("__at").alias("__lo"), F.max("__at").alias("__hi")
-    )
-    large = sizes.where(F.col("__n") > rows_per_block).withColumn("__width", F.expr(_width("__", rows_per_block)))
-    large = materialize(large.drop("__n", "__hi"), "large_keys")
+    large = _large_keys(vals, keys, rows_per_block)
 
     def is_large(rows: DataFrame) -> Column:
-        return reduce(lambda a, b: a & b, [rows[k].eqNullSafe(large[f"__k{i}"]) for i, k in enumerate(keys)])
+        return _same_key(rows, large, keys)
 
-    block = F.expr("coalesce((__at - __lo) div __width, 0)").alias("__block")
+    block = _block_of_key().alias("__block")
     numbers = [f"__v{i}" for i in range(len(aggs))]
     rows = vals.join(large, is_large(vals), "left").select(*df.columns, *numbers, block)
     totals = vals.join(large, is_large(vals)).groupBy(*keys, block).agg(*_folded(aggs))

@@ -27,9 +27,15 @@ def add_views(acc: dict, row: dict) -> dict:
     return {"seq": row["seq"], "user_name": acc["user_name"], "page_views": acc["page_views"] + row["page_views"]}
 
 
+def both_views(first: dict, second: dict) -> dict:
+    """The views of two stretches of clicks together."""
+    return add_views(first, second)
+
+
 def reduce_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user after each click, the clicks so far, as a fold of ``(user, 1)`` pairs."""
-    return udf.running_reduce(view_pairs(read_clicks(spark, data_dir)), "user_name", "seq", add_views, VIEWS_SCHEMA)
+    pairs = view_pairs(read_clicks(spark, data_dir))
+    return udf.running_reduce(pairs, "user_name", "seq", add_views, VIEWS_SCHEMA, merge=both_views)
 
 
 def _url_of(url: pd.Series) -> pd.Series:

@@ -221,13 +221,16 @@ class RunningReduce(_ForeachBatchJob):
     """A user function folded over each user's rows, one result per click, across batches.
 
     ``pairs`` turns clicks into the rows to fold, in ``schema``; ``fn(accumulator, row)``
-    returns the next accumulator, which keeps the row's ``seq``. The last accumulator of each
-    user is kept between batches.
+    returns the next accumulator, which keeps the row's ``seq``, and ``merge`` joins those of two
+    stretches of rows, so that very active users are folded by many tasks. The last accumulator of
+    each user is kept between batches.
     """
 
     def __init__(self, spark: SparkSession, root: str, fn: Callable[[dict, dict], dict],
-                 pairs: Callable[[DataFrame], DataFrame], schema: str, key: str = "user_name", order: str = "seq"):
+                 pairs: Callable[[DataFrame], DataFrame], schema: str, key: str = "user_name", order: str = "seq",
+                 merge: Callable[[dict, dict], dict] | None = None):
         super().__init__(spark, root)
+        self.merge = merge
         self.fn, self.pairs, self.output_schema, self.key, self.order = fn, pairs, schema, key, order
         self.accumulators = VersionedTable(spark, f"{self.root}/accumulators", [key], schema)
 
@@ -236,7 +239,8 @@ class RunningReduce(_ForeachBatchJob):
         earlier = self.accumulators.read(before=batch_id)
         users = rows.select(F.col(self.key).alias("__k"))
         carry = earlier.join(users, F.col(self.key).eqNullSafe(F.col("__k")), "left_semi")
-        self.output.write(batch_id, running_reduce(rows, self.key, self.order, self.fn, self.output_schema, carry=carry))
+        folded = running_reduce(rows, self.key, self.order, self.fn, self.output_schema, carry=carry, merge=self.merge)
+        self.output.write(batch_id, folded)
         done = self.output.read(self.output_schema, batch_id, batch_id + 1)
         last = done.groupBy(F.col(self.key).alias("__k")).agg(F.max_by(F.struct(*done.columns), self.order).alias("__last"))
         self.accumulators.upsert(batch_id, last.select("__last.*"))

@@ -10,7 +10,7 @@ from rill.plans import reference_sql
 from rill.session import run_dir
 from rill.sources.clicklog import click_stream, seq_bounds
 from rill.sources.tables import CLICKS_SCHEMA, read_clicks, table_path
-from rill.plans.udfs import VIEWS_SCHEMA, add_views, view_pairs
+from rill.plans.udfs import VIEWS_SCHEMA, add_views, both_views, view_pairs
 from rill.streaming import clicks, words
 from rill.streaming.sinks import ClickRowStream
 from rill.streaming.state import VersionedTable
@@ -138,7 +138,7 @@ def test_hot_keys_split_across_restarts(spark, small, name, factory):
     "name,factory",
     [
         ("running_extreme_clicks_stream", clicks.RunningExtremeClicks),
-        ("running_reduce_stream", lambda s, r: clicks.RunningReduce(s, r, add_views, view_pairs, VIEWS_SCHEMA)),
+        ("running_reduce_stream", lambda s, r: clicks.RunningReduce(s, r, add_views, view_pairs, VIEWS_SCHEMA, merge=both_views)),
         ("clean_click_log", clicks.CleanClicks),
         ("hourly_page_views", clicks.HourlyPageViews),
         ("custom_sink", ClickRowStream),
