@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rill.functions.text import timestamp_range
 from rill.operators.scan import ROWS_PER_BLOCK, Running, global_running
 
 AUDIT_COLUMNS = ["seq", "user_name", "ts_ms", "watermark_ms", "is_late"]
@@ -30,9 +31,11 @@ AUDIT_COLUMNS = ["seq", "user_name", "ts_ms", "watermark_ms", "is_late"]
 def with_event_time(df: DataFrame, ts_ms: str = "ts_ms", name: str = "event_time") -> DataFrame:
     """Add ``name``: the instant ``ts_ms`` milliseconds after the epoch (null stays null).
 
+    Times that timestamps can't hold become null too, see :func:`rill.functions.text.timestamp_range`.
+
     On a stream, follow with :func:`declare_watermark` to make it the event-time column.
     """
-    return df.withColumn(name, F.timestamp_millis(F.col(ts_ms)))
+    return df.withColumn(name, F.timestamp_millis(timestamp_range(F.col(ts_ms))))
 
 
 def declare_watermark(df: DataFrame, delay_ms: int, event_time: str = "event_time") -> DataFrame:

@@ -73,8 +73,11 @@ def _folded(aggs: list[Running], window=None) -> list[Column]:
 
 
 def _width(extent: str, rows_per_block: int) -> str:
-    """SQL: how much of the order one block covers, given the struct or prefix ``extent``."""
-    return f"({extent}hi - {extent}lo) div ceil({extent}n / {rows_per_block}) + 1"
+    """SQL: how much of the order one block covers, given the struct or prefix ``extent``.
+
+    Positions are divided by four everywhere, so that their differences can't overflow.
+    """
+    return f"({extent}hi div 4 - {extent}lo div 4) div ceil({extent}n / {rows_per_block}) + 1"
 
 
 def _run_blocks(
@@ -107,7 +110,7 @@ def _same_key(rows: DataFrame, large: DataFrame, keys: list[str]) -> Column:
 
 
 def _block_of_key() -> Column:
-    return F.expr("coalesce((__at - __lo) div __width, 0)")
+    return F.expr("coalesce((__at div 4 - __lo div 4) div __width, 0)")
 
 
 def with_blocks(
@@ -199,7 +202,7 @@ def global_running(
     vals = _with_values(df, order, aggs, block_by)
     extent = extent_of(vals, "__at") if extent is None else extent
     placed = vals.withColumn("__extent", extent).withColumn(
-        "__block", F.expr(f"(__at - __extent.lo) div ({_width('__extent.', rows_per_block)})")
+        "__block", F.expr(f"(__at div 4 - __extent.lo div 4) div ({_width('__extent.', rows_per_block)})")
     )
     rows = placed.drop("__at", "__extent")
     totals = rows.groupBy("__block").agg(*_folded(aggs))

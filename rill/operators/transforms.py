@@ -17,11 +17,6 @@ def project_url(clicks: DataFrame, order: str = "seq", url: str = "url") -> Data
     return clicks.select(order, url)
 
 
-def pair_with_one(df: DataFrame, key: str, name: str = "n") -> DataFrame:
-    """``(key, 1)`` per row: the input of a count by key."""
-    return df.select(key, F.lit(1).cast("long").alias(name))
-
-
 def filter_equals(df: DataFrame, column: str, value: str) -> DataFrame:
     """Rows whose ``column`` equals ``value`` exactly; null never matches.
 

@@ -22,7 +22,7 @@ def user_visits(clicks: DataFrame, pause_ms: int = 1_800_000, rows_per_block: in
     scan = {"keys": ["user_name"], "order": ["ts_ms", "seq"], "rows_per_block": rows_per_block}
     once = materialize(once, "visits")
     paused = keyed_running(once, aggs=[Running("__before", F.col("ts_ms"), "max")], inclusive=False, **scan)
-    is_start = F.col("__before").isNull() | (F.col("ts_ms") - F.col("__before") > pause_ms)
+    is_start = F.col("__before").isNull() | (F.col("ts_ms").cast("decimal(20,0)") - F.col("__before") > pause_ms)
     paused = materialize(paused.withColumn("__start", F.when(is_start, F.col("ts_ms"))).drop("__before"), "visits")
     visits = keyed_running(paused, aggs=[Running("start_ms", F.col("__start"), "max")], **scan)
     place = F.struct("ts_ms", "seq")

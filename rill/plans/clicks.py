@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rill.operators import lateness, running, sharding, transforms
 from rill.operators.visits import user_visits
-from rill.sources.tables import read_clicks
+from rill.sources.clicklog import register
+from rill.sources.tables import read_clicks, table_path
 
 CLICK_COLUMNS = ["seq", "user_name", "url", "ts_ms"]
 
@@ -131,10 +132,8 @@ def sharded_source(spark: SparkSession, data_dir: str, readers: int = 2) -> Data
 
     Each reader's rows come out of their own partition ``source_shard``.
     """
-    clicks = read_clicks(spark, data_dir)
-    positioned = sharding.arrival_position(clicks, "seq", "__position")
-    shard = F.pmod(F.col("__position"), F.lit(readers))
-    return sharding.place_by_shard(positioned, readers, shard, "source_shard").drop("__position")
+    register(spark)
+    return spark.read.format("clicklog").option("path", table_path(data_dir, "click_log")).option("readers", readers).load()
 
 
 def keyed_running_ts_summary(spark: SparkSession, data_dir: str) -> DataFrame:

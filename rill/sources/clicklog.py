@@ -19,7 +19,10 @@ Options:
   serves everything present.
 
 As a batch source (``spark.read.format("clicklog")``) it reads the whole log with the
-same partitioning.
+same partitioning, and skips files and row groups outside of filters on ``seq`` if
+``spark.sql.python.filterPushdown.enabled`` is set. With the option ``readers`` = n it is read by n
+parallel readers instead, one input partition each: reader i takes the clicks at positions i, i + n,
+i + 2n, ... in order of ``seq`` and tells its number in an additional column ``source_shard``.
 """
 
 from __future__ import annotations
@@ -28,11 +31,22 @@ import re
 from functools import lru_cache
 
 from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    EqualTo,
+    GreaterThan,
+    GreaterThanOrEqual,
+    InputPartition,
+    LessThan,
+    LessThanOrEqual,
+)
 
 from rill.session import ship_package
 
 CLICK_SCHEMA = "seq bigint, user_name string, url string, ts_ms bigint, reader int"
+_COLUMNS = ["seq", "user_name", "url", "ts_ms", "reader"]
 _NOTHING = -(1 << 63)
 _REMOTE = re.compile(r"(?!file:)[A-Za-z][A-Za-z0-9+.-]*://")
 
@@ -140,15 +154,81 @@ class _BatchReader(DataSourceReader):
     def __init__(self, options: dict):
         self.path = options["path"]
         self.width = int(options.get("seq_per_partition", 1 << 20))
+        self.after, self.until = _NOTHING, None
+
+    def pushFilters(self, filters):
+        """Narrow the range by the filters on ``seq``; Spark applies those that are handed back."""
+        for f in filters:
+            if getattr(f, "attribute", None) == ("seq",) and isinstance(f, (EqualTo, GreaterThan, GreaterThanOrEqual)):
+                self.after = max(self.after, f.value - (not isinstance(f, GreaterThan)))
+            if getattr(f, "attribute", None) == ("seq",) and isinstance(f, (EqualTo, LessThan, LessThanOrEqual)):
+                last = f.value - isinstance(f, LessThan)
+                self.until = last if self.until is None else min(self.until, last)
+            yield f
 
     def partitions(self):
         _, hi = seq_bounds(self.path)
-        return [] if hi is None else _ranges(self.path, _NOTHING, hi, self.width)
+        hi = hi if None in (hi, self.until) else min(hi, self.until)
+        return [] if hi is None else _ranges(self.path, self.after, hi, self.width)
 
     def read(self, partition: SeqRange):
         return _read_range(partition)
 
 
+class Share(InputPartition):
+    def __init__(self, reader: int):
+        self.reader = reader
+
+
+def _stretches(path: str) -> list[list[tuple[str, int]]]:
+    """Row groups as ``(file, number)`` in order of ``seq``; those that overlap come together."""
+    import pyarrow.parquet as pq
+
+    groups = []
+    for file in _files(path):
+        meta = pq.ParquetFile(file).metadata
+        column = meta.schema.names.index("seq")
+        for g in range(meta.num_row_groups):
+            if meta.row_group(g).num_rows:
+                stats = meta.row_group(g).column(column).statistics
+                groups.append((stats.min, stats.max, file, g))
+    out, last = [], None
+    for low, high, file, g in sorted(groups):
+        if last is None or low > last:
+            out.append([])
+        out[-1].append((file, g))
+        last = high if last is None else max(last, high)
+    return out
+
+
+class _SharedReader(DataSourceReader):
+    """Deals the clicks to a given number of readers in turn.
+
+    A log is written in order, so its row groups hardly overlap, and a reader needs the memory of
+    few. Positions follow from the numbers of rows before, so no rows are exchanged.
+    """
+
+    def __init__(self, options: dict):
+        self.path, self.readers = options["path"], int(options["readers"])
+
+    def partitions(self):
+        return [Share(i) for i in range(self.readers)]
+
+    def read(self, partition: Share):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        position = 0
+        for groups in _stretches(self.path):
+            rows = pa.concat_tables(pq.ParquetFile(file).read_row_group(g, _COLUMNS) for file, g in groups).sort_by("seq")
+            first = (partition.reader - position) % self.readers
+            position += rows.num_rows
+            own = rows.take(pa.array(range(first, rows.num_rows, self.readers), pa.int64()))
+            own = own.select(_COLUMNS).cast(pa.schema(zip(_COLUMNS, (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int32()))))
+            own = own.append_column("source_shard", pa.array([partition.reader] * own.num_rows, pa.int32()))
+            yield from own.to_batches(max_chunksize=10_000)
+
+
 class ClickLogSource(DataSource):
     """Click log by seq range, as a batch or a replayable stream."""
 
@@ -157,10 +237,10 @@ class ClickLogSource(DataSource):
         return "clicklog"
 
     def schema(self) -> str:
-        return CLICK_SCHEMA
+        return f"{CLICK_SCHEMA}, source_shard int" if "readers" in self.options else CLICK_SCHEMA
 
     def reader(self, schema):
-        return _BatchReader(self.options)
+        return _SharedReader(self.options) if "readers" in self.options else _BatchReader(self.options)
 
     def streamReader(self, schema):
         return _StreamReader(self.options)

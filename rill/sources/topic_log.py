@@ -166,7 +166,3 @@ def topic_stream(spark: SparkSession, path: str, topics: list[str], starting: st
     if until_ts_ms is not None:
         reader = reader.option("until_ts_ms", until_ts_ms)
     return reader.load()
-
-
-def offsets_json(offsets: dict) -> str:
-    return json.dumps(offsets, sort_keys=True)

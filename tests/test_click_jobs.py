@@ -4,6 +4,7 @@ import pytest
 
 from rill.plans import clicks, reference_sql
 from tests.compare import assert_same
+from tests.data import CLICK_SCHEMA
 
 JOBS = [
     "assign_event_time",
@@ -41,3 +42,15 @@ JOBS = [
 @pytest.mark.parametrize("name", JOBS)
 def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     assert_same(getattr(clicks, name)(spark, odd), odd, reference_sql(name))
+
+
+def test_extreme_times_do_not_stop_a_job(spark, tmp_path):
+    ends = [-(2**63), 2**63 - 1, 0]
+    rows = [(i, "u", "/", ts, 0) for i, ts in enumerate(ends * 2)]
+    spark.createDataFrame(rows, CLICK_SCHEMA).write.parquet(f"{tmp_path}/click_log.parquet")
+    visits = sorted((r.start_ms, r.clicks) for r in clicks.user_sessions(spark, str(tmp_path)).collect())
+    assert visits == [(t, 1) for t in sorted(ends)]  # the second half repeats the first
+    lines = {r.seq: r.line for r in clicks.render_event_lines(spark, str(tmp_path)).collect()}
+    assert lines[0].endswith("timeStamp=null}") and lines[1].endswith("timeStamp=null}") and "1970-01-01" in lines[2]
+    times = {r.seq: r.event_time for r in clicks.assign_event_time(spark, str(tmp_path)).collect()}
+    assert times[0] is None and times[1] is None and times[2] is not None

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from rill.plans import clicks
 from rill.sources import clicklog
 
 
@@ -30,3 +31,24 @@ def test_many_ranges_stay_narrow(tmp_path):
 def test_folders_that_are_not_mounted_are_refused():
     with pytest.raises(ValueError, match="mounted"):
         clicklog.seq_bounds("hdfs://name/shared/clicks")
+
+
+def test_readers_take_turns_without_an_exchange(spark, tmp_path):
+    # Made-up log: two files whose row groups overlap in places, with gaps in seq.
+    seqs = [5 * i for i in range(1000)]
+    seqs[100:300] = reversed(seqs[100:300])
+    (tmp_path / "click_log.parquet").mkdir()
+    for name, part in (("b", seqs[:450]), ("a", seqs[450:])):
+        rows = pa.table({"seq": part, "user_name": ["u"] * len(part), "url": [None] * len(part), "ts_ms": part, "reader": [1] * len(part)})
+        pq.write_table(rows, tmp_path / "click_log.parquet" / f"{name}.parquet", row_group_size=64)
+    found = clicks.sharded_source(spark, str(tmp_path), readers=3)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {r.seq: (r.source_shard, r.part) for r in found.selectExpr("*", "spark_partition_id() as part").collect()}
+    assert got == {5 * i: (i % 3, i % 3) for i in range(1000)}
+
+
+def test_row_groups_outside_of_a_filter_are_not_read(spark, tmp_path):
+    pq.write_table(pa.table({"seq": pa.array(range(1000), pa.int64())}), tmp_path / "a.parquet")
+    reader = clicklog._BatchReader({"path": str(tmp_path), "seq_per_partition": 10})
+    kept = list(reader.pushFilters([clicklog.GreaterThan(("seq",), 499), clicklog.LessThanOrEqual(("seq",), 519), clicklog.EqualTo(("url",), "/")]))
+    assert len(kept) == 3 and [(p.lo, p.hi) for p in reader.partitions()] == [(500, 509), (510, 519)]
