@@ -1,28 +1,50 @@
 """Rolling text files in event-time buckets.
 
 Lines go to UTF-8, LF-terminated part files under one folder per bucket
-(``bucket=<value>``; a null bucket gets Spark's default partition folder). A part file
-never holds more than ``max_lines`` lines. In a stream, files close at the end of every
+(``bucket=<value>``; a null bucket gets Spark's default partition folder). A line feed inside a line
+is written as the two characters ``\\n``, so that every line stays one. A part file never holds more
+than ``max_lines`` lines; with ``max_bytes``, a file is closed with the line that reaches that size. In a stream, files close at the end of every
 micro-batch, and readers see only files the query committed (its ``_spark_metadata``
 log), so a restart neither loses nor doubles a line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rill.operators.scan import Running, keyed_running
 
-def write_bucketed_lines(lines: DataFrame, out: str, max_lines: int = 1_000_000, mode: str = "append") -> None:
-    """Write ``(bucket, line)`` rows as text part files partitioned by bucket."""
-    lines.select("line", "bucket").write.mode(mode).partitionBy("bucket").option("maxRecordsPerFile", max_lines).text(out, lineSep="\n")
+
+def _one_line() -> Column:
+    return F.replace("line", F.lit("\n"), F.lit("\\n")).alias("line")
+
+
+def write_bucketed_lines(
+    lines: DataFrame, out: str, max_lines: int = 1_000_000, mode: str = "append", max_bytes: int | None = None, order: str = "seq"
+) -> None:
+    """Write ``(bucket, line)`` rows as text part files partitioned by bucket.
+
+    With ``max_bytes``, the lines of a bucket follow each other by the integer column ``order``. A running sum
+    of their sizes, which many tasks compute together, cuts them into files; these are spread over folders
+    ``part=<number>`` below the bucket's, and each is written by one task.
+    """
+    folders, rows = ["bucket"], lines.select(_one_line(), "bucket")
+    if max_bytes:
+        size = F.octet_length("line").cast("long") + 1
+        sized = lines.select(_one_line(), "bucket", order)
+        sized = keyed_running(sized, ["bucket"], [order], [Running("__end", size, "sum")])
+        part = F.expr(f"(__end - octet_length(line) - 1) div {max_bytes}").alias("part")
+        folders, rows = ["bucket", "part"], sized.select("line", "bucket", part).repartition("bucket", "part")
+    rows.write.mode(mode).partitionBy(*folders).option("maxRecordsPerFile", max_lines).text(out, lineSep="\n")
 
 
 def stream_bucketed_lines(lines: DataFrame, out: str, checkpoint: str, max_lines: int = 1_000_000,
                           trigger: dict | None = None) -> StreamingQuery:
     """Continuously append ``(bucket, line)`` rows to ``out``; a checkpoint is required."""
     return (
-        lines.select("line", "bucket").writeStream.format("text")
+        lines.select(_one_line(), "bucket").writeStream.format("text")
         .partitionBy("bucket")
         .option("path", out)
         .option("checkpointLocation", checkpoint)

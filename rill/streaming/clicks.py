@@ -168,9 +168,13 @@ class RunningTopUser(RunningPageViews):
             views, k, o, "page_views", carry=carry, rows_per_block=self.rows_per_block, extent=extent_of(batch, o)
         )
         self.output.write(batch_id, rows)
-        # The leader is the user with the largest (total, last seq); totals only grow.
+        # The leader has the largest (total, last seq). Totals only grow, so it is the earlier leader or
+        # a user of this batch.
         best = F.struct(F.col("page_views").alias("n"), F.col("last_seq").alias("o"), F.col(k).alias("k"))
-        self.leader.write(batch_id, self.totals.read(before=batch_id + 1).agg(F.max(best).alias("lead")))
+        leaders = self.totals.changed_in(batch_id).select(best.alias("lead"))
+        if prev is not None:
+            leaders = leaders.unionByName(prev)
+        self.leader.write(batch_id, leaders.agg(F.max("lead").alias("lead")))
 
 
 class RunningTsSummary(RunningFolds):

@@ -106,6 +106,10 @@ class VersionedTable:
         if batch_id % self.compact_every == self.compact_every - 1:
             self._whole.write(batch_id, self._newest(batch_id + 1))
 
+    def changed_in(self, batch_id: int) -> DataFrame:
+        """The rows that batch ``batch_id`` wrote."""
+        return self._changes.read(self.schema, batch_id, batch_id + 1)
+
     def _newest(self, before: int) -> DataFrame:
         schema = f"{self.schema}, __batch bigint"
         whole = [b for b in committed_batches(self.spark, self._whole.root) if b < before - 1]

@@ -37,3 +37,17 @@ def test_source_watermark(spark):
     df = generate.with_source_watermark(generate.generate_clicks(spark, 10, 1, generate.STAMPED_USERS, generate.STAMPED_URLS))
     r = df.where(F.col("id") == 2).first()
     assert r["watermark_ms"] == r["ts_ms"] - 1 and r["user_name"] in generate.STAMPED_USERS
+
+
+def test_no_row_of_a_stream_is_late_for_its_source_watermark(spark):
+    stream = generate.with_source_watermark(generate.generate_click_stream(spark, rows_per_batch=40, seed=3))
+    counts = stream.groupBy(F.window("event_time", "10 seconds")).count()
+    q = counts.writeStream.format("memory").queryName("in_time").outputMode("update").trigger(processingTime="0 seconds").start()
+    try:
+        while q.lastProgress is None or q.lastProgress["batchId"] < 4:
+            q.awaitTermination(0.2)
+        progress = q.recentProgress
+    finally:
+        q.stop()
+    assert sum(p["numInputRows"] for p in progress) >= 160
+    assert sum(s["numRowsDroppedByWatermark"] for p in progress for s in p["stateOperators"]) == 0

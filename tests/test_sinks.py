@@ -160,6 +160,31 @@ def test_carriage_return_stays_in_its_line(spark, tmp_path):
     assert [r["line"] for r in files.read_bucketed_lines(spark, out).collect()] == ["/a\rb"]
 
 
+def test_files_are_cut_by_size(spark, tmp_path):
+    # Made-up lines of 10 to 59 bytes, most of them in one bucket.
+    rows = [(i, "full" if i % 10 else None, "é" * (i % 25) + "x" * 9) for i in range(3000)]
+    out = str(tmp_path / "files")
+    lines = spark.createDataFrame(rows, "seq long, bucket string, line string").repartition(7)
+    files.write_bucketed_lines(lines, out, max_bytes=5_000)
+    back = files.read_bucketed_lines(spark, out)
+    assert sorted((r.bucket or "", r.line) for r in back.collect()) == sorted((b or "", t) for _, b, t in rows)
+    sizes = sorted(os.path.getsize(os.path.join(d, n)) for d, _, names in os.walk(out) for n in names if n.startswith("part-"))
+    assert sizes[-1] < 5_060 and len(sizes) <= sum(sizes) // 5_000 + 2
+
+
+def test_a_line_feed_inside_a_line_does_not_split_it(spark, tmp_path):
+    out = str(tmp_path / "files")
+    files.write_bucketed_lines(spark.createDataFrame([("b", "/a\nb")], "bucket string, line string"), out)
+    assert [r["line"] for r in files.read_bucketed_lines(spark, out).collect()] == ["/a\\nb"]
+
+
+def test_tables_are_read_in_parallel(spark):
+    url, props = embedded_database()
+    jdbc.append_once(spark.range(100).toDF("num"), "a", 0, url, "numbers", props)
+    back = jdbc.read(spark, url, "numbers", props, split_by='"num"', partitions=4)
+    assert back.rdd.getNumPartitions() == 4 and back.count() == 100
+
+
 def test_jdbc_append_and_exactly_once(spark, sink_clicks):
     url, props = embedded_database()
     rows = shaping.table_rows(sink_clicks)
