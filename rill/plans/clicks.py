@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.operators import lateness, running, sharding, transforms
-from rill.operators.visits import user_visits
+from rill.operators import lateness, running, sharding, transforms, visits
 from rill.sources.clicklog import register
 from rill.sources.tables import read_clicks, table_path
 
@@ -178,4 +177,16 @@ def running_top_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, data_dir: str, pause_ms: int = 1_800_000) -> DataFrame:
     """Each user's visits, split where more than ``pause_ms`` pass without a click."""
-    return user_visits(read_clicks(spark, data_dir), pause_ms)
+    return visits.user_visits(read_clicks(spark, data_dir), pause_ms)
+
+
+def page_moves(spark: SparkSession, data_dir: str, pause_ms: int = 1_800_000) -> DataFrame:
+    """How often users go from one page straight to the next, within ``pause_ms``."""
+    return visits.page_moves(read_clicks(spark, data_dir), pause_ms)
+
+
+def checkout_funnel(
+    spark: SparkSession, data_dir: str, pages: tuple[str, ...] = ("/basket", "/checkout", "/checkout/pay")
+) -> DataFrame:
+    """How many of each day's users who open the first page go on to each of the next ones."""
+    return visits.funnel(read_clicks(spark, data_dir), list(pages))

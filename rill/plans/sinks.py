@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.operators import sharding, words
+from rill.operators.visits import daily_pages
 from rill.session import run_dir
 from rill.sinks import files, jdbc, shaping
 from rill.sinks.delivery import deliver, store_content
 from rill.sinks.folder_store import FolderStoreFactory
+from rill.sinks.published import publish, read_published
 from rill.sources.tables import read_clicks, read_text_lines, read_url_store
 
 FIRST_TAG = f"{0:020d}"
@@ -30,6 +32,7 @@ HASH_SCHEMA = "hash_key string, field string, value string"
 HASH_KEY = ["hash_key", "field"]
 DOCUMENT_SCHEMA = "index_name string, doc_id string, body string"
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string"
+REPORT_SCHEMA = "day bigint, page string, views bigint, visitors bigint"
 CLICK_ROW_SCHEMA = "seq bigint, user_name string, url string, ts_ms bigint"
 
 
@@ -125,3 +128,11 @@ def custom_sink(spark: SparkSession, data_dir: str, factory=None) -> DataFrame |
     """Every click written through a per-partition connection, keyed by seq; returns the store."""
     clicks = read_clicks(spark, data_dir).select("seq", "user_name", "url", "ts_ms")
     return _delivered(clicks, "custom_sink", factory, CLICK_ROW_SCHEMA, ["seq"])
+
+
+def daily_page_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Views and visitors per page and day, published under ``root`` in place of the former report;
+    returns the published report read back."""
+    root = root or f"{run_dir(spark, 'daily_page_report')}/report"
+    publish(daily_pages(read_clicks(spark, data_dir)), root)
+    return read_published(spark, root, REPORT_SCHEMA)

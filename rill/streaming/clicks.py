@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rill.functions.clicks import page_of
 from rill.operators import lateness
 from rill.operators.running import (
     earliest_click,
@@ -273,11 +274,6 @@ class CleanClicks(_ForeachBatchJob):
         self.output.write(batch_id, timed.unionByName(batch.where("ts_ms is null")))
 
 
-def page_of(click_url: Column) -> Column:
-    """The URL before its first question mark."""
-    return F.substring_index(click_url, "?", 1)
-
-
 class HourlyPageViews(_ForeachBatchJob):
     """Views per page and event-time hour, in time or late for the watermark.
 
