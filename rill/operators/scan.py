@@ -96,21 +96,47 @@ def _run_blocks(
     )
 
 
-def _large_keys(vals: DataFrame, keys: list[str], rows_per_block: int) -> DataFrame:
-    """Keys with more than ``rows_per_block`` rows, as ``__k0, ...``, with the extent of one block."""
-    sizes = vals.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).agg(
-        F.count("*").alias("__n"), F.min("__at").alias("__lo"), F.max("__at").alias("__hi")
-    )
-    large = sizes.where(F.col("__n") > rows_per_block).withColumn("__width", F.expr(_width("__", rows_per_block)))
-    return materialize(large.drop("__n", "__hi"), "large_keys")
+def _same_key(rows: DataFrame, cuts: DataFrame, keys: list[str]) -> Column:
+    same = [rows[k].eqNullSafe(cuts[f"__k{i}"]) for i, k in enumerate(keys)]
+    return reduce(lambda a, b: a & b, same, rows["__block"] == cuts["__b"])
+
 
+def _place(rows: DataFrame, keys: list[str], cuts: list[tuple[DataFrame, int]]) -> DataFrame:
+    """``rows`` with ``__block``, which rises along ``__at``, and ``__cut``: whether their key has several blocks."""
+    kept = rows.columns
+    rows = rows.withColumn("__block", F.lit(0).cast("long")).withColumn("__cut", F.lit(False))
+    for table, parts in cuts:
+        part = F.expr(f"__block * {parts} + coalesce((__at div 4 - __lo div 4) div __width, 0)").alias("__block")
+        is_cut = (F.col("__cut") | F.col("__width").isNotNull()).alias("__cut")
+        rows = rows.join(table, _same_key(rows, table, keys), "left").select(*kept, part, is_cut)
+    return rows
 
-def _same_key(rows: DataFrame, large: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [rows[k].eqNullSafe(large[f"__k{i}"]) for i, k in enumerate(keys)])
 
+def _cut_keys(vals: DataFrame, keys: list[str], rows_per_block: int) -> list[tuple[DataFrame, int]]:
+    """How to cut keys with more than ``rows_per_block`` rows into blocks, for :func:`_place`.
 
-def _block_of_key() -> Column:
-    return F.expr("coalesce((__at div 4 - __lo div 4) div __width, 0)")
+    A key is cut into ranges of equal width. Where rows lie unevenly, say because one click is dated 1970,
+    a range may still hold most of them: ranges with over four times the rows are cut again, by their own
+    smallest and largest position, until none is left. Each table holds what one such step cuts, with the
+    largest number of parts.
+    """
+    cuts, limit, blocks = [], rows_per_block, 1
+    rows = _place(vals, keys, [])
+    while True:
+        sizes = rows.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], F.col("__block").alias("__b")).agg(
+            F.count("*").alias("__n"), F.min("__at").alias("__lo"), F.max("__at").alias("__hi")
+        )
+        large = sizes.where((F.col("__n") > limit) & F.expr("__hi div 4 > __lo div 4"))
+        large = materialize(large.withColumn("__width", F.expr(_width("__", rows_per_block))).drop("__hi"), "large_keys")
+        most = large.agg(F.max("__n")).first()[0]
+        if most is None:
+            return cuts
+        parts = -(-most // rows_per_block)
+        blocks *= parts
+        if blocks >= 1 << 62:  # block numbers would overflow
+            return cuts
+        cuts.append((large.drop("__n"), parts))
+        rows, limit = _place(vals, keys, cuts).where("__cut"), 4 * rows_per_block
 
 
 def with_blocks(
@@ -121,14 +147,18 @@ def with_blocks(
     ``carry``, with a row per key, gets the block before all others (-1) for the keys that are cut.
     """
     vals = df.withColumn("__at", F.col(order).cast("long"))
-    large = _large_keys(vals, [key], rows_per_block)
+    cuts = _cut_keys(vals, [key], rows_per_block)
+    block = F.when(F.col("__cut"), F.col("__block")).alias("__block")
+    rows = _place(vals, [key], cuts).select(*df.columns, block)
+    if carry is None:
+        return rows, None
+    before = F.when(F.col("__cut"), F.lit(-1).cast("long")).alias("__block")
+    return rows, _place_carry(carry, [key], cuts).select(*carry.columns, before)
 
-    def cut(rows: DataFrame, block: Column) -> DataFrame:
-        joined = rows.join(large, _same_key(rows, large, [key]), "left")
-        kept = [c for c in rows.columns if c != "__at"]
-        return joined.select(*kept, F.when(F.col("__width").isNotNull(), block).cast("long").alias("__block"))
 
-    return cut(vals, _block_of_key()), None if carry is None else cut(carry, F.lit(-1))
+def _place_carry(carry: DataFrame, keys: list[str], cuts: list[tuple[DataFrame, int]]) -> DataFrame:
+    """``carry`` with ``__cut``; which keys are cut shows in the first step."""
+    return _place(carry.withColumn("__at", F.lit(None).cast("long")), keys, cuts[:1])
 
 
 def keyed_running(
@@ -151,25 +181,21 @@ def keyed_running(
     Null keys form one key of their own.
     """
     vals = _with_values(df, order, aggs, block_by)
-    large = _large_keys(vals, keys, rows_per_block)
-
-    def is_large(rows: DataFrame) -> Column:
-        return _same_key(rows, large, keys)
-
-    block = _block_of_key().alias("__block")
+    cuts = _cut_keys(vals, keys, rows_per_block)
     numbers = [f"__v{i}" for i in range(len(aggs))]
-    rows = vals.join(large, is_large(vals), "left").select(*df.columns, *numbers, block)
-    totals = vals.join(large, is_large(vals)).groupBy(*keys, block).agg(*_folded(aggs))
+    placed = _place(vals, keys, cuts)
+    rows = placed.select(*df.columns, *numbers, "__block")
+    totals = placed.where("__cut").groupBy(*keys, "__block").agg(*_folded(aggs))
     if carry is not None:
         given = carry.select(*keys, *[F.col(a.name).alias(n) for a, n in zip(aggs, numbers)])
-        given = given.join(large, is_large(given), "left").select(
-            *keys, F.when(F.col("__width").isNull(), 0).otherwise(-1).cast("long").alias("__block"), *numbers, "__width"
+        given = _place_carry(given, keys, cuts).select(
+            *keys, F.when(F.col("__cut"), -1).otherwise(0).cast("long").alias("__block"), *numbers, "__cut"
         )
-        totals = totals.unionByName(given.where("__width is not null").drop("__width"))
+        totals = totals.unionByName(given.where("__cut").drop("__cut"))
     earlier = Window.partitionBy(*keys).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(*keys, "__block", *_folded(aggs, earlier)).where("__block >= 0")
     if carry is not None:
-        starts = starts.unionByName(given.where("__width is null").drop("__width"))
+        starts = starts.unionByName(given.where("not __cut").drop("__cut"))
     return _run_blocks(rows, starts, [*keys, "__block"], order, aggs, inclusive, df.columns)
 
 

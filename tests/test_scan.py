@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rill.operators import lateness, running
+from rill.operators.scan import count_so_far, keyed_running, with_blocks
 
 SCHEMA = "seq bigint, user_name string, url string, ts_ms bigint"
 
@@ -133,3 +134,20 @@ def test_every_large_key_is_cut(spark):
     views = running.running_page_views(clicks, rows_per_block=2)
     assert views.where("page_views != seq div 2000 + 1").count() == 0
     assert views.count() == 12_000
+
+
+def test_outliers_do_not_make_uneven_blocks(spark):
+    """Made-up times: nearly all within three seconds, a few in 1970, in seconds instead of ms, or far ahead."""
+    now = 1_777_852_800_000
+    times = [0, 5, now // 1000, 2**62, -(2**63)] + [now + i for i in range(3000)]
+    rows = spark.createDataFrame([(t, "u") for t in times] + [(1, "v")], "t long, k string")
+    placed, carry = with_blocks(rows, "k", "t", rows_per_block=100, carry=rows.where("t <= 1").drop_duplicates(["k"]))
+    blocks = placed.where("k = 'u'").groupBy("__block").agg(F.count("*").alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi"))
+    blocks = blocks.orderBy("__block").collect()
+    assert max(b.n for b in blocks) <= 400 and sum(b.n for b in blocks) == len(times)
+    assert all(a.hi < b.lo for a, b in zip(blocks, blocks[1:]))
+    assert [r["__block"] for r in placed.where("k = 'v'").collect()] == [None]
+    assert {r.k: r["__block"] for r in carry.collect()} == {"u": -1, "v": None}
+
+    sums = keyed_running(rows, ["k"], ["t"], [count_so_far("n")], rows_per_block=100)
+    assert [r.n for r in sums.where("k = 'u'").orderBy("t").collect()] == list(range(1, len(times) + 1))
