@@ -79,7 +79,8 @@ def near_words(words: DataFrame) -> DataFrame:
     signed = words.mapInArrow(lambda batches: _sign(batches), "word string, n long, signatures array<long>")
     signed = signed.select("word", "n", F.explode("signatures").alias("signature"))
     other = signed.withColumnsRenamed({"word": "near", "n": "near_n"})
-    pairs = signed.join(other, "signature").where("word < near and levenshtein(word, near, 1) = 1")
+    # A word has many signatures, which Spark's estimate of the size leaves out; it would broadcast them.
+    pairs = signed.join(other.hint("merge"), "signature").where("word < near and levenshtein(word, near, 1) = 1")
     pairs = pairs.select("word", "n", "near", "near_n").distinct()
     return pairs.select(F.explode(F.array(F.struct("word", "n", "near", "near_n"), F.struct(
         F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))).alias("p")).select("p.*")
@@ -106,12 +107,13 @@ def spelling_forms(docs: DataFrame, text_col: str = "text", least_letters: int =
     near = materialize(best.select("word", "n_near", F.col("form.word").alias("form"), F.col("form.n").alias("form_n")), "spelling")
 
     # Each round doubles the steps that a root is away; counts rise with every step, so there are few.
+    # All joins here sort both sides: a vocabulary that is small as a file may fill the driver when broadcast.
     roots = near.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = materialize(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "spelling")
+        moved = materialize(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "spelling")
         roots = moved.select("word", "root")
         if moved.where("next is not null").isEmpty():
             break
-    joined = words.join(near, "word", "left").join(roots, "word", "left")
+    joined = words.join(near.hint("merge"), "word", "left").join(roots.hint("merge"), "word", "left")
     return joined.select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), "form_n")

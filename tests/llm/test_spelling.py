@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from rill.llm.spelling import spelling_forms
+from rill.llm.spelling import near_words, spelling_forms
 
 
 def one_letter_apart(a: str, b: str) -> bool:
@@ -47,3 +47,12 @@ def test_no_words(spark):
     assert spelling_forms(spark.createDataFrame([], "text string")).count() == 0
     with pytest.raises(ValueError):
         spelling_forms(spark.createDataFrame([], "text string"), factor=1)
+
+
+def test_vocabulary_is_never_broadcast(spark):
+    words = spark.createDataFrame([("letters", 30), ("lettters", 5)], "word string, n long")
+    docs = spark.createDataFrame([("letters " * 30 + "lettters " * 5,)], "text string")
+    for rows in (near_words(words), spelling_forms(docs)):
+        assert rows.count() > 0
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
