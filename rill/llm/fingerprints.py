@@ -9,6 +9,8 @@ divided by the sum of the larger ones (Ioffe, 2010).
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from rill.llm.words import mix, word_hashes
 
 SAMPLES = 128
-_ROWS = 128  # rows handled together; their words draw once
+_CHARACTERS = 300_000  # texts of about this length together are handled together; their words draw once
 _WORDS = 256  # words that draw together, few enough for the processor's cache
 
 
@@ -64,6 +66,22 @@ def fingerprints(texts: list[str | None]) -> list[str]:
     return [different[t or ""] for t in texts]
 
 
+def stretches(columns: Sequence[Sequence[str | None]]) -> Iterator[tuple[int, int]]:
+    """Start and end of consecutive rows whose texts have few characters together, or of one row with more.
+
+    What the words of some rows draw takes far more memory than their texts.
+    """
+    start = size = 0
+    for at, row in enumerate(zip(*columns)):
+        more = sum(len(t or "") for t in row)
+        if at > start and size + more > _CHARACTERS:
+            yield start, at
+            start, size = at, 0
+        size += more
+    if len(columns[0]) > start:
+        yield start, len(columns[0])
+
+
 def with_fingerprints(*texts: Column) -> Column:
     """A struct of the fingerprints ``f0``, ``f1``, ... of several texts of a row.
 
@@ -74,8 +92,8 @@ def with_fingerprints(*texts: Column) -> Column:
     @F.pandas_udf(", ".join(f"{n} string" for n in names))
     def sampled(*columns: pd.Series) -> pd.DataFrame:
         out: list[list[str]] = []
-        for i in range(0, len(columns[0]), _ROWS):
-            part = [t for c in columns for t in c.iloc[i : i + _ROWS]]
+        for start, end in stretches(columns):
+            part = [t for c in columns for t in c.iloc[start:end]]
             marks, n = fingerprints(part), len(part) // len(columns)
             out += zip(*(marks[j * n : (j + 1) * n] for j in range(len(columns))))
         return pd.DataFrame(out, columns=names)
