@@ -48,6 +48,7 @@ from rill.session import ship_package
 CLICK_SCHEMA = "seq bigint, user_name string, url string, ts_ms bigint, reader int"
 _COLUMNS = ["seq", "user_name", "url", "ts_ms", "reader"]
 _NOTHING = -(1 << 63)
+_BATCH_ROWS = 20_000
 _REMOTE = re.compile(r"(?!file:)[A-Za-z][A-Za-z0-9+.-]*://")
 
 
@@ -110,19 +111,25 @@ def _ranges(path: str, start: int, end: int, width: int) -> list[SeqRange]:
 
 
 def _read_range(part: SeqRange):
+    """The clicks of a range in small batches, so that memory doesn't grow with files or their row groups."""
     import pyarrow as pa
     import pyarrow.compute as pc
-    import pyarrow.dataset as ds
+    import pyarrow.parquet as pq
 
     target = pa.schema([
         ("seq", pa.int64()), ("user_name", pa.string()), ("url", pa.string()), ("ts_ms", pa.int64()),
         ("reader", pa.int32()),
     ])
-    data = ds.dataset(part.files, format="parquet")
-    cond = (pc.field("seq") >= part.lo) & (pc.field("seq") <= part.hi)
-    scanner = data.scanner(columns=target.names, filter=cond)
-    for batch in scanner.to_batches():
-        yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(batch.columns, target)], schema=target)
+    for file in part.files:
+        with pq.ParquetFile(file, buffer_size=1 << 20, pre_buffer=False) as log:
+            column = log.metadata.schema.names.index("seq")
+            seqs = [log.metadata.row_group(g).column(column).statistics for g in range(log.num_row_groups)]
+            groups = [g for g, s in enumerate(seqs) if s.max >= part.lo and s.min <= part.hi]
+            for batch in log.iter_batches(_BATCH_ROWS, groups, target.names, use_threads=False) if groups else ():
+                seq = batch.column("seq")
+                batch = batch.filter(pc.and_(pc.greater_equal(seq, part.lo), pc.less_equal(seq, part.hi)))
+                if batch.num_rows:
+                    yield pa.RecordBatch.from_arrays([batch.column(f.name).cast(f.type) for f in target], schema=target)
 
 
 class _StreamReader(DataSourceStreamReader):

@@ -52,3 +52,16 @@ def test_row_groups_outside_of_a_filter_are_not_read(spark, tmp_path):
     reader = clicklog._BatchReader({"path": str(tmp_path), "seq_per_partition": 10})
     kept = list(reader.pushFilters([clicklog.GreaterThan(("seq",), 499), clicklog.LessThanOrEqual(("seq",), 519), clicklog.EqualTo(("url",), "/")]))
     assert len(kept) == 3 and [(p.lo, p.hi) for p in reader.partitions()] == [(500, 509), (510, 519)]
+
+
+def test_a_reader_holds_few_rows_of_a_large_row_group(tmp_path):
+    n = 2_000_000
+    names = pa.array([f"user {i}" for i in range(n)])
+    rows = pa.table({"seq": range(n), "user_name": names, "url": names, "ts_ms": range(n), "reader": pa.array([0] * n, pa.int32())})
+    pq.write_table(rows, tmp_path / "a.parquet", row_group_size=n)
+    size, before, found, most = rows.nbytes, pa.total_allocated_bytes(), [], 0
+    for batch in clicklog._read_range(clicklog.SeqRange([str(tmp_path / "a.parquet")], 10, n - 11)):
+        most = max(most, pa.total_allocated_bytes() - before)
+        found += batch.column("seq").to_pylist()
+    assert found == list(range(10, n - 10))
+    assert most < size / 3
