@@ -71,7 +71,8 @@ def shard_files(
     :mod:`rill.operators.sharding`)."""
     out = out or f"{run_dir(spark, 'shard_files')}/files"
     sharded = policy(read_clicks(spark, data_dir))
-    sharded.write.partitionBy("shard").parquet(out)
+    with files.open_files(spark):
+        sharded.write.partitionBy("shard").parquet(out)
     return spark.read.schema(sharded.schema).parquet(out)
 
 

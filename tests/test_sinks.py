@@ -8,6 +8,7 @@ import types
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from rill.plans import reference_sql, sinks
 from rill.plans.sinks import HASH_SCHEMA, embedded_database, new_tag
@@ -230,3 +231,17 @@ def test_folder_store_refuses_folders_it_cannot_open():
         with pytest.raises(ValueError, match="mounted"):
             FolderStoreFactory(root)
     assert FolderStoreFactory("file:///shared/store").root == FolderStoreFactory("/shared/store").root
+
+
+@pytest.mark.parametrize("job, kind", [("shard_files", "parquet")])
+def test_folders_are_written_without_sorting_a_task(spark, small, tmp_path, monkeypatch, job, kind):
+    key, out, found = "spark.sql.maxConcurrentOutputFileWriters", str(tmp_path / "out"), []
+    write, before = getattr(DataFrameWriter, kind), spark.conf.get(key)
+
+    def noted(self, path, *args, **kwargs):
+        found.extend([int(spark.conf.get(key))] * (path == out))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, kind, noted)
+    assert getattr(sinks, job)(spark, small, out=out).count() == 1500
+    assert len(found) == 1 and found[0] > 0 and spark.conf.get(key) == before
