@@ -233,7 +233,7 @@ def test_folder_store_refuses_folders_it_cannot_open():
     assert FolderStoreFactory("file:///shared/store").root == FolderStoreFactory("/shared/store").root
 
 
-@pytest.mark.parametrize("job, kind", [("shard_files", "parquet")])
+@pytest.mark.parametrize("job, kind", [("shard_files", "parquet"), ("file_sink_rolling", "text")])
 def test_folders_are_written_without_sorting_a_task(spark, small, tmp_path, monkeypatch, job, kind):
     key, out, found = "spark.sql.maxConcurrentOutputFileWriters", str(tmp_path / "out"), []
     write, before = getattr(DataFrameWriter, kind), spark.conf.get(key)
