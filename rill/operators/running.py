@@ -193,7 +193,7 @@ def leader_so_far(
     count: str = "page_views",
     carry: Column | None = None,
     rows_per_block: int = ROWS_PER_BLOCK,
-    extent: Column | None = None,
+    extent: tuple[int | None, int | None, int] | None = None,
 ) -> DataFrame:
     """Global running leader over rows carrying a per-key running ``count``.
 

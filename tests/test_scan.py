@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rill.operators import lateness, running
-from rill.operators.scan import count_so_far, keyed_running, with_blocks
+from rill.operators.scan import count_so_far, global_running, keyed_running, with_blocks
 
 SCHEMA = "seq bigint, user_name string, url string, ts_ms bigint"
 
@@ -151,3 +151,14 @@ def test_outliers_do_not_make_uneven_blocks(spark):
 
     sums = keyed_running(rows, ["k"], ["t"], [count_so_far("n")], rows_per_block=100)
     assert [r.n for r in sums.where("k = 'u'").orderBy("t").collect()] == list(range(1, len(times) + 1))
+
+
+def test_more_rows_make_more_tasks_not_larger_ones(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        rows = spark.range(450_000).withColumn("k", F.col("id") % 7)
+        for counted in (keyed_running(rows, ["k"], ["id"], [count_so_far("n")]), global_running(rows, ["id"], [count_so_far("n")])):
+            assert counted.rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
