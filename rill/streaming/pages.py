@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from rill.functions.clicks import page_of, whole_periods
 from rill.operators import lateness
-from rill.operators.scan import Running, global_running
+from rill.operators.scan import Running, global_running, partitions_for
 from rill.streaming.clicks import _ForeachBatchJob
 from rill.streaming.state import BatchOutputTable, CarryTable, VersionedTable
 
 _SLOT_MS = 300_000
 _SLOTS_PER_WINDOW = 12
+_COUNTS_PER_TASK = 50_000  # each is part of twelve hours
 
 
 class TrendingPages(_ForeachBatchJob):
@@ -50,7 +51,9 @@ class TrendingPages(_ForeachBatchJob):
             return
         reach = _SLOTS_PER_WINDOW - 1
         near = self.counts.read(self.counts_schema, before=batch_id + 1).where(F.col("slot").between(first - reach, last + reach))
-        changed = added.select("slot").distinct().select(ends).distinct()
+        changed = F.broadcast(added.select("slot").distinct().select(ends).distinct())
+        # A page has few counts. With all of a page in one task, only the top pages of each task are exchanged.
+        near = near.repartition(partitions_for(near, near.count(), _COUNTS_PER_TASK), "page")
         hours = near.groupBy("slot", "page").agg(F.sum("views").alias("views")).select(ends, "page", "views")
         hours = hours.join(changed, "end", "left_semi").groupBy("end", "page").agg(F.sum("views").alias("views"))
         rank = F.row_number().over(Window.partitionBy("end").orderBy(F.desc("views"), "page"))

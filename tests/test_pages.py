@@ -106,3 +106,10 @@ def test_late_clicks_change_no_released_hour(spark):
     job._run_batch(spark.createDataFrame(then, CLICKS_SCHEMA), 1)
     assert normalize(job.result().collect()) == normalize([(0, "/p", 2, 3), (1, None, 2, 8)])
     assert sorted(r.seq for r in job.late_clicks().collect()) == [4, 6, 7]
+
+
+def test_trending_pages_in_many_small_tasks(spark, small, monkeypatch):
+    monkeypatch.setattr(pages, "_COUNTS_PER_TASK", 10)
+    job = pages.TrendingPages(spark, run_dir(spark, "trending"))
+    job.process(read_clicks(spark, small), 0)
+    assert_same(job.result(), small, reference_sql("trending_pages"))
