@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rill.functions.clicks import page_of, whole_periods
@@ -31,21 +31,39 @@ def user_visits(clicks: DataFrame, pause_ms: int = 1_800_000, rows_per_block: in
 
     A click more than ``pause_ms`` after the user's click before it, by event time, starts a
     new visit. Clicks without user or time are left out, and clicks of equal user, URL and
-    time count once. The previous click and the start of the visit are running maxima, so a
-    very active user is handled by many tasks.
+    time count once. The previous click is a running maximum over blocks of a user's clicks, so a
+    very active user is handled by many tasks. Each block is reduced to its visits where it
+    lies; only the visits of users with a visit across blocks are exchanged again.
     """
-    scan = {"keys": ["user_name"], "order": ["ts_ms", "seq"], "rows_per_block": rows_per_block}
-    paused = keyed_running(_clicks_once(clicks), aggs=[Running("__before", F.col("ts_ms"), "max")], inclusive=False, **scan)
+    paused = keyed_running(
+        _clicks_once(clicks), ["user_name"], ["ts_ms", "seq"], [Running("__before", F.col("ts_ms"), "max")],
+        inclusive=False, rows_per_block=rows_per_block, keep_block=True,
+    )
     is_start = F.col("__before").isNull() | _after_pause("__before", pause_ms)
-    paused = materialize(paused.withColumn("__start", F.when(is_start, F.col("ts_ms"))).drop("__before"), "visits")
-    visits = keyed_running(paused, aggs=[Running("start_ms", F.col("__start"), "max")], **scan)
+    so_far = Window.partitionBy("user_name", "__block").orderBy("ts_ms", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    # Null for clicks that continue a visit of an earlier block.
+    started = paused.withColumn("start_ms", F.max(F.when(is_start, F.col("ts_ms"))).over(so_far))
     place = F.struct("ts_ms", "seq")
-    return visits.groupBy("user_name", "start_ms").agg(
+    parts = materialize(started.groupBy("user_name", F.col("__block").alias("block"), "start_ms").agg(
         F.max("ts_ms").alias("end_ms"),
         F.count("*").alias("clicks"),
         F.min_by("url", place).alias("entry_url"),
         F.max_by("url", place).alias("exit_url"),
+    ), "visits")
+
+    # No more users than blocks.
+    across = F.broadcast(parts.where("start_ms is null").select("user_name").distinct())
+    cut = keyed_running(
+        parts.join(across, "user_name", "left_semi"), ["user_name"], ["block", "start_ms"],
+        [Running("__start", F.col("start_ms"), "max")], rows_per_block=rows_per_block,
+    )
+    joined = cut.groupBy("user_name", F.col("__start").alias("start_ms")).agg(
+        F.max("end_ms").alias("end_ms"),
+        F.sum("clicks").alias("clicks"),
+        F.min_by("entry_url", "block").alias("entry_url"),
+        F.max_by("exit_url", "block").alias("exit_url"),
     )
+    return parts.join(across, "user_name", "left_anti").select(*joined.columns).unionByName(joined)
 
 
 def page_moves(clicks: DataFrame, pause_ms: int = 1_800_000, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:

@@ -113,3 +113,13 @@ def test_trending_pages_in_many_small_tasks(spark, small, monkeypatch):
     job = pages.TrendingPages(spark, run_dir(spark, "trending"))
     job.process(read_clicks(spark, small), 0)
     assert_same(job.result(), small, reference_sql("trending_pages"))
+
+
+def test_a_visit_across_blocks_is_one_visit(spark):
+    rows = [(i, "u", f"/{i}", 1000 * i, 0) for i in range(40)] + [(50, "u", "/late", 9_000_000, 0), (51, "v", None, 5, 0)]
+    found = visits.user_visits(spark.createDataFrame(rows, CLICKS_SCHEMA), rows_per_block=4)
+    assert sorted(map(tuple, found.collect())) == [
+        ("u", 0, 39_000, 40, "/0", "/39"), ("u", 9_000_000, 9_000_000, 1, "/late", "/late"), ("v", 5, 5, 1, None, None),
+    ]
+    # Clicks were reduced to visits where they lay: none are exchanged again.
+    assert "seq" not in found._jdf.queryExecution().optimizedPlan().toString()
