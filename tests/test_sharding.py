@@ -33,6 +33,43 @@ def test_round_robin_and_rescale_small(spark):
     assert [got[i * 3] for i in range(8)] == [0, 2, 1, 3, 0, 2, 1, 3]
 
 
+def test_shards_keep_values_of_every_type(spark):
+    rows = spark.sql("""
+        select id, if(id % 3 = 0, null, repeat('zoë ', int(id % 5))) text, cast(id as decimal(38, 2)) amount,
+               timestamp_millis(id) at, cast(timestamp_millis(id) as timestamp_ntz) local, date_from_unix_date(int(id)) day,
+               cast(id as tinyint) small, id / 7 share, id % 2 = 0 even, cast(cast(id as string) as binary) raw,
+               array(id, null) ids, named_struct('a', id, 'b', map('k', id)) nested, interval 1 second * id waited
+        from range(100)
+    """)
+    want = sorted(map(repr, rows.collect()))
+    dealt = sharding.place_by_shard(rows, 3, F.pmod("id", F.lit(3)))
+    assert _placement_ok(dealt) and dealt.columns == [*rows.columns, "shard"]
+    assert sorted(map(repr, dealt.drop("shard").collect())) == want
+    copied = sharding.shard_broadcast(rows, 2)
+    assert _placement_ok(copied) and copied.columns == [*rows.columns, "shard"]
+    assert sorted(map(repr, copied.drop("shard").collect())) == sorted(want * 2)
+
+
+def _sent_columns(df):
+    """Names of the columns that the last exchange of ``df`` sends."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "RepartitionByExpression":
+        plan = plan.children().head()
+    names = plan.output()
+    return {names.apply(i).name() for i in range(names.size())}
+
+
+@pytest.mark.parametrize("job", ["shard_broadcast"])
+def test_rows_travel_as_compressed_blocks(spark, sf001, job):
+    assert _sent_columns(getattr(clicks, job)(spark, sf001)) == {"block", "shard"}
+
+
+def test_compressed_blocks_are_a_fraction_of_the_rows(spark, sf001):
+    rows = clicks.read_clicks(spark, sf001)
+    size = sharding._pack(rows).agg(F.sum(F.length("block"))).first()[0]
+    assert 0 < size < 20 * rows.count()
+
+
 def test_custom_negative_and_null_keys(spark):
     df = spark.createDataFrame([(1, -3), (2, 4), (3, None)], "seq long, ts_ms long")
     out = {r["seq"]: r["shard"] for r in sharding.shard_custom(df, 2, F.pmod(F.col("ts_ms"), F.lit(2))).collect()}
