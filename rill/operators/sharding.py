@@ -89,11 +89,11 @@ def _unpack(blocks: DataFrame, schema: StructType, shard: str) -> DataFrame:
     return rows.select(*schema.names)
 
 
-def place_by_shard(df: DataFrame, n: int, shard: Column, name: str = "shard") -> DataFrame:
+def place_by_shard(df: DataFrame, n: int, shard: Column, name: str = "shard", drop: str = "") -> DataFrame:
     """Add ``name`` = ``shard`` (an integer in ``0..n-1``; null means 0) and put each row
-    in that partition."""
-    tagged = df.withColumn(name, F.coalesce(shard.cast("int"), F.lit(0)))
-    return tagged.repartitionById(n, F.col(name))
+    in that partition, without the column ``drop``, which ``shard`` may be made from."""
+    tagged = df.withColumn(name, F.coalesce(shard.cast("int"), F.lit(0))).drop(drop)
+    return _unpack(_pack(tagged, name).repartitionById(n, F.col(name)), tagged.schema, name)
 
 
 def arrival_position(df: DataFrame, order: str = "seq", name: str = "position") -> DataFrame:

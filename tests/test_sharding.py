@@ -59,7 +59,7 @@ def _sent_columns(df):
     return {names.apply(i).name() for i in range(names.size())}
 
 
-@pytest.mark.parametrize("job", ["shard_broadcast"])
+@pytest.mark.parametrize("job", ["shard_random", "shard_round_robin", "shard_rescale", "shard_broadcast", "shard_custom"])
 def test_rows_travel_as_compressed_blocks(spark, sf001, job):
     assert _sent_columns(getattr(clicks, job)(spark, sf001)) == {"block", "shard"}
 
