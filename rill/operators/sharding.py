@@ -113,7 +113,7 @@ def shard_random(df: DataFrame, n: int = 4, seed: int = 42, order: str = "seq")
 def shard_round_robin(df: DataFrame, n: int = 4, order: str = "seq") -> DataFrame:
     """Deal rows in ``order`` over ``n`` shards in turn: shard = position mod n."""
     positioned = arrival_position(df, order, "__position")
-    return place_by_shard(positioned, n, F.pmod(F.col("__position"), F.lit(n))).drop("__position")
+    return place_by_shard(positioned, n, F.pmod(F.col("__position"), F.lit(n)), drop="__position")
 
 
 def shard_rescale(
