@@ -128,7 +128,7 @@ def shard_rescale(
     """
     counted = keyed_running(df, [source], [order], [count_so_far("__pos")], rows_per_block=rows_per_block)
     shard = F.col(source) * F.lit(k) + F.pmod(F.col("__pos") - 1, F.lit(k))
-    return place_by_shard(counted, n_sources * k, shard).drop("__pos").select(*df.columns, "shard")
+    return place_by_shard(counted, n_sources * k, shard, drop="__pos").select(*df.columns, "shard")
 
 
 def shard_broadcast(df: DataFrame, n: int = 4) -> DataFrame:
