@@ -141,3 +141,10 @@ def test_files_that_landed_together_are_counted_by_path(spark, tmp_path):
     assert counts() == list("abcde0")
     _write(str(tmp_path / "in" / "-.txt"), "word", 2_000)
     assert counts() == list("abcde-0")
+
+
+def test_new_files_are_listed_in_few_tasks(spark, tmp_path):
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.unset(key)
+    stream_text_folder(spark, str(tmp_path))
+    assert int(spark.conf.get(key)) <= 4 * spark.sparkContext.defaultParallelism
